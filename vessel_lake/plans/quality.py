@@ -16,7 +16,7 @@ from ..schemas import (
     REPORT_KEY,
     SOG_UNAVAILABLE,
 )
-from .layers import require
+from .layers import BRONZE_CTE_SQL, PARSE_REPORT_TIME_SQL, SILVER_CTE_SQL, require
 
 
 def report_time_parsing(reports: DataFrame) -> DataFrame:
@@ -168,3 +168,120 @@ def gold_referential_integrity(
         ).select(F.lit(key).alias("key_name"), "fact_rows", "missing", "null_keys")
         out = stats if out is None else out.unionByName(stats)
     return out
+
+
+# DuckDB reference SQL ------------------------------------------------------------------
+
+REPORT_TIME_PARSING_SQL = f"""
+SELECT timestamp AS timestamp_text, {PARSE_REPORT_TIME_SQL('timestamp')} AS parsed, count(*) AS rows
+FROM position_reports GROUP BY timestamp
+"""
+
+ETA_PARSING_SQL = """
+SELECT eta AS eta_text,
+       CASE WHEN regexp_full_match(eta, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+            THEN try_strptime(eta, '%d/%m/%Y %H:%M') END AS eta_ts,
+       count(*) AS rows
+FROM position_reports GROUP BY eta
+"""
+
+LABEL_NORMALIZATION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, lower(trim({c}, ' ')) AS normalized, count(*) AS rows "
+    f"FROM position_reports GROUP BY {c}"
+    for c in LABEL_COLUMNS
+)
+
+_CATEGORY_SQL = """CASE WHEN ship_type IN ('70','71','72','73','74','75','76','77','78','79') THEN 'Cargo'
+ WHEN ship_type IN ('80','81','82','83','84','85','86','87','88','89') THEN 'Tanker'
+ WHEN ship_type IN ('60','61','62','63','64','65','66','67','68','69') THEN 'Passenger'
+ WHEN ship_type = '52' THEN 'Tug' WHEN ship_type = '30' THEN 'Fishing' ELSE 'Other' END"""
+CATEGORY_SQL = _CATEGORY_SQL
+
+SHIP_TYPE_CATEGORIZATION_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT ship_type, {_CATEGORY_SQL} AS category, count(*) AS rows FROM silver GROUP BY ship_type
+"""
+
+REPORT_QUALITY_DAILY_SQL = f"""
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+  count(*) AS rows,
+  count(*) FILTER (WHERE ({PARSE_REPORT_TIME_SQL('timestamp')}) IS NULL) AS bad_time,
+  count(*) FILTER (WHERE mmsi IS NULL) AS null_mmsi,
+  count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS no_position,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude = 91 OR longitude = 181)) AS unavailable_position,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 91 OR longitude = 181)
+                   AND (latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180)) AS out_of_range_position,
+  count(*) FILTER (WHERE sog = 102.3) AS sog_unavailable,
+  count(*) FILTER (WHERE heading = 511) AS heading_unavailable
+FROM position_reports GROUP BY 1
+"""
+
+REPORT_VALIDATION_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN ({PARSE_REPORT_TIME_SQL('timestamp')}) IS NULL THEN 'bad_timestamp' END,
+    CASE WHEN mmsi IS NULL THEN 'missing_mmsi' END,
+    CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_position' END,
+    CASE WHEN coalesce(latitude <> 91 AND (latitude < -90 OR latitude > 90), false)
+           OR coalesce(longitude <> 181 AND (longitude < -180 OR longitude > 180), false) THEN 'out_of_range_position' END,
+    CASE WHEN coalesce(latitude = 91, false) OR coalesce(longitude = 181, false) THEN 'unavailable_position' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM position_reports
+) WHERE len(reasons) > 0
+"""
+
+DUPLICATE_RECEPTION_DAILY_SQL = f"""
+WITH {BRONZE_CTE_SQL},
+b AS (SELECT * FROM bronze WHERE mmsi IS NOT NULL AND timestamp IS NOT NULL),
+per_key AS (
+  SELECT timestamp, mmsi, latitude, longitude, sum(c) AS n, count(*) AS d
+  FROM (SELECT {', '.join(REPORT_COLUMNS)}, count(*) AS c FROM b GROUP BY ALL)
+  GROUP BY timestamp, mmsi, latitude, longitude
+)
+SELECT CAST(timestamp AS DATE) AS report_date, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(n) - sum(d) AS BIGINT) AS exact_repeats, CAST(sum(n) - count(*) AS BIGINT) AS key_repeats,
+       count(*) FILTER (WHERE d > 1) AS conflicting_keys
+FROM per_key GROUP BY 1
+"""
+
+ARRIVAL_LATENCY_HOURLY_SQL = f"""
+WITH t AS (
+  SELECT date_trunc('hour', ts) AS hour, (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS latency
+  FROM (SELECT {PARSE_REPORT_TIME_SQL('timestamp')} AS ts, received_at FROM position_reports) WHERE ts IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY latency) AS rn, count(*) OVER (PARTITION BY hour) AS n FROM t
+)
+SELECT hour, count(*) AS rows, count(*) FILTER (WHERE latency > 3600) AS late_rows,
+       count(*) FILTER (WHERE latency < 0) AS ahead_rows,
+       min(latency) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_latency,
+       min(latency) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_latency
+FROM r GROUP BY hour
+"""
+
+IMO_CHECK_DIGIT_VALIDATION_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT imo,
+  imo BETWEEN 1000000 AND 9999999 AND
+  ((7 * (imo // 1000000 % 10) + 6 * (imo // 100000 % 10) + 5 * (imo // 10000 % 10) + 4 * (imo // 1000 % 10)
+    + 3 * (imo // 100 % 10) + 2 * (imo // 10 % 10)) % 10) = imo % 10 AS valid,
+  count(DISTINCT mmsi) AS mmsi_count, count(*) AS rows
+FROM silver WHERE imo IS NOT NULL GROUP BY imo
+"""
+
+VESSEL_DIMENSION_CONSISTENCY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT mmsi, length, width, size_a, size_b, size_c, size_d,
+       size_a + size_b - length AS length_gap, size_c + size_d - width AS width_gap, count(*) AS rows
+FROM silver
+WHERE coalesce(size_a + size_b <> length, false) OR coalesce(size_c + size_d <> width, false)
+GROUP BY ALL
+"""
+
+GOLD_REFERENTIAL_INTEGRITY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT 'vessel_id' AS key_name, count(*) AS fact_rows, 0::BIGINT AS missing, 0::BIGINT AS null_keys FROM silver
+UNION ALL
+SELECT 'ship_type_id', count(ship_type), 0::BIGINT, count(*) FILTER (WHERE ship_type IS NULL) FROM silver
+UNION ALL
+SELECT 'date_id', count(*), 0::BIGINT, 0::BIGINT FROM silver
+"""

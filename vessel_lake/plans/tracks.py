@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import haversine_nm, valid_position
 from ..operators import running_count, with_previous
 from ..schemas import DEFAULT_MMSI
+from .layers import SILVER_CTE_SQL
 
 _HOUR = F.date_trunc("hour", F.col("timestamp"))
 
@@ -149,3 +150,100 @@ def vessel_identity_conflicts(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     return per.where((F.col("imos") > 1) | (F.col("callsigns") > 1) | (F.col("names") > 1))
+
+
+# DuckDB reference SQL ------------------------------------------------------------------
+
+_VALID_POS_SQL = "latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+_HAVERSINE_SQL = (
+    "2 * 3440.065 * asin(sqrt(least(greatest(pow(sin((radians(latitude) - radians(plat)) / 2), 2) + "
+    "cos(radians(plat)) * cos(radians(latitude)) * pow(sin((radians(longitude) - radians(plon)) / 2), 2), 0), 1)))"
+)
+_STEPS_SQL = f"""
+steps AS (
+  SELECT mmsi, timestamp, latitude, longitude,
+         lag(timestamp) OVER w AS pts, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM silver WHERE {_VALID_POS_SQL}
+  WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude)
+)"""
+
+VESSEL_DAILY_DISTANCE_SQL = f"""
+WITH {SILVER_CTE_SQL}, {_STEPS_SQL}
+SELECT mmsi, CAST(timestamp AS DATE) AS report_date, count(*) AS positions,
+       coalesce(sum({_HAVERSINE_SQL}) FILTER (WHERE CAST(pts AS DATE) = CAST(timestamp AS DATE)), 0.0) AS distance_nm
+FROM steps GROUP BY 1, 2
+"""
+
+IMPLIED_SPEED_OUTLIERS_SQL = f"""
+WITH {SILVER_CTE_SQL}, {_STEPS_SQL},
+d AS (SELECT mmsi, pts AS prev_time, timestamp AS time, {_HAVERSINE_SQL} AS distance_nm,
+             (epoch_us(timestamp) - epoch_us(pts)) / 3600000000.0 AS hours
+      FROM steps WHERE pts IS NOT NULL AND pts <> timestamp)
+SELECT mmsi, prev_time, time, distance_nm, distance_nm / hours AS implied_knots FROM d WHERE distance_nm / hours > 60
+"""
+
+TRACK_GAPS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+t AS (SELECT mmsi, timestamp, lag(timestamp) OVER (PARTITION BY mmsi ORDER BY timestamp) AS prev
+      FROM (SELECT DISTINCT mmsi, timestamp FROM silver))
+SELECT mmsi, prev AS gap_start, timestamp AS gap_end, (epoch_us(timestamp) - epoch_us(prev)) / 60000000.0 AS gap_minutes
+FROM t WHERE prev IS NOT NULL AND (epoch_us(timestamp) - epoch_us(prev)) > 30 * 60000000
+"""
+
+TRIP_SEGMENTATION_SQL = f"""
+WITH {SILVER_CTE_SQL},
+t AS (SELECT mmsi, timestamp, count(*) AS n FROM silver GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL OR epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 3600000000
+                     THEN 1 ELSE 0 END AS start
+      FROM t WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp)),
+k AS (SELECT *, sum(start) OVER (PARTITION BY mmsi ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS trip_no FROM s)
+SELECT mmsi, CAST(trip_no AS INT) AS trip_no, min(timestamp) AS start_time, max(timestamp) AS end_time,
+       CAST(sum(n) AS BIGINT) AS reports
+FROM k GROUP BY 1, 2
+"""
+
+DRAUGHT_CHANGE_EVENTS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+t AS (SELECT mmsi, timestamp, draught, lag(draught) OVER (PARTITION BY mmsi ORDER BY timestamp, draught) AS prev
+      FROM silver WHERE draught IS NOT NULL)
+SELECT mmsi, timestamp AS changed_at, prev AS old_draught, draught AS new_draught FROM t WHERE prev <> draught
+"""
+
+REPORTING_INTERVAL_STATS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+t AS (SELECT mmsi, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY mmsi ORDER BY timestamp)) AS iv
+      FROM (SELECT DISTINCT mmsi, timestamp FROM silver WHERE mmsi <> 111111111)),
+r AS (SELECT mmsi, CAST(iv AS BIGINT) AS iv, row_number() OVER (PARTITION BY mmsi ORDER BY iv) AS rn,
+             count(*) OVER (PARTITION BY mmsi) AS n FROM t WHERE iv IS NOT NULL)
+SELECT mmsi, count(*) AS intervals, min(iv) FILTER (WHERE rn >= ceil(0.5 * n)) AS median_interval, max(iv) AS max_interval
+FROM r GROUP BY mmsi
+"""
+
+VESSEL_IDENTITY_CONFLICTS_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT * FROM (SELECT mmsi, count(DISTINCT imo) AS imos, count(DISTINCT callsign) AS callsigns,
+                      count(DISTINCT name) AS names, count(*) AS rows FROM silver GROUP BY mmsi)
+WHERE imos > 1 OR callsigns > 1 OR names > 1
+"""
+
+VESSEL_STATIC_HISTORY_SQL = f"""
+WITH {SILVER_CTE_SQL},
+o AS (SELECT mmsi, timestamp, imo, callsign, name, ship_type, length, width,
+             row_number() OVER (PARTITION BY mmsi ORDER BY timestamp, imo NULLS FIRST, callsign NULLS FIRST,
+                 name NULLS FIRST, ship_type NULLS FIRST, length NULLS FIRST, width NULLS FIRST) AS seq
+      FROM silver WHERE mmsi <> 111111111),
+m AS (SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR NOT (
+               imo IS NOT DISTINCT FROM lag(imo) OVER w AND callsign IS NOT DISTINCT FROM lag(callsign) OVER w AND
+               name IS NOT DISTINCT FROM lag(name) OVER w AND ship_type IS NOT DISTINCT FROM lag(ship_type) OVER w AND
+               length IS NOT DISTINCT FROM lag(length) OVER w AND width IS NOT DISTINCT FROM lag(width) OVER w)
+             THEN 1 ELSE 0 END AS start
+      FROM o WINDOW w AS (PARTITION BY mmsi ORDER BY seq)),
+g AS (SELECT *, sum(start) OVER (PARTITION BY mmsi ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run FROM m),
+runs AS (SELECT mmsi, run, any_value(imo) AS imo, any_value(callsign) AS callsign, any_value(name) AS name,
+                any_value(ship_type) AS ship_type, any_value(length) AS length, any_value(width) AS width,
+                min(timestamp) AS valid_from, count(*) AS reports
+         FROM g GROUP BY mmsi, run)
+SELECT mmsi, imo, callsign, name, ship_type, length, width, valid_from,
+       lead(valid_from) OVER (PARTITION BY mmsi ORDER BY run) AS valid_to, reports
+FROM runs
+"""

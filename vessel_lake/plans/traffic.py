@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..functions import categorize, destination_key, valid_position
 from ..operators import nearest_rank_quantiles, with_scalar
 from ..schemas import SOG_UNAVAILABLE
+from .layers import SILVER_CTE_SQL
+from .quality import CATEGORY_SQL
 
 
 def _usable_sog():
@@ -177,3 +179,98 @@ def approx_heavy_hitter_vessels(silver: DataFrame, share: float = 0.01) -> DataF
     total = counts.agg(F.sum("_n").alias("_total"))
     hits = with_scalar(counts, total).where(F.col("_n") >= F.col("_total") * F.lit(share))
     return hits.select("mmsi", F.col("_n").cast("double").alias("estimated_reports"))
+
+
+# DuckDB reference SQL ------------------------------------------------------------------
+
+_VALID_POS_SQL = "latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+_USABLE_SOG_SQL = "CASE WHEN sog IS NOT NULL AND sog <> 102.3 THEN sog END"
+
+HOURLY_TRAFFIC_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT date_trunc('hour', timestamp) AS hour, count(*) AS reports, count(DISTINCT mmsi) AS vessels,
+       count(DISTINCT mmsi) FILTER (WHERE sog >= 0.5 AND sog <> 102.3) AS moving_vessels
+FROM silver GROUP BY 1
+"""
+
+VESSEL_DAILY_ACTIVITY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT mmsi, CAST(timestamp AS DATE) AS report_date, count(*) AS reports, min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen, max({_USABLE_SOG_SQL}) AS max_sog, avg({_USABLE_SOG_SQL}) AS avg_sog,
+       min(latitude) FILTER (WHERE {_VALID_POS_SQL}) AS min_lat, max(latitude) FILTER (WHERE {_VALID_POS_SQL}) AS max_lat,
+       min(longitude) FILTER (WHERE {_VALID_POS_SQL}) AS min_lon, max(longitude) FILTER (WHERE {_VALID_POS_SQL}) AS max_lon
+FROM silver GROUP BY 1, 2
+"""
+
+STATUS_PROFILE_DAILY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT CAST(timestamp AS DATE) AS report_date, navigational_status, count(*) AS reports, count(DISTINCT mmsi) AS vessels
+FROM silver GROUP BY 1, 2
+"""
+
+GRID_DENSITY_DAILY_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT CAST(timestamp AS DATE) AS report_date, CAST(floor(latitude * 10.0) AS INT) AS lat_cell,
+       CAST(floor(longitude * 10.0) AS INT) AS lon_cell, count(*) AS reports, count(DISTINCT mmsi) AS vessels
+FROM silver WHERE {_VALID_POS_SQL} GROUP BY 1, 2, 3
+"""
+
+DESTINATION_SUMMARY_DAILY_SQL = f"""
+WITH {SILVER_CTE_SQL},
+d AS (SELECT timestamp, mmsi,
+        upper(regexp_replace(regexp_replace(destination, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS destination_key
+      FROM silver)
+SELECT CAST(timestamp AS DATE) AS report_date, destination_key, count(*) AS reports, count(DISTINCT mmsi) AS vessels
+FROM d WHERE destination_key IS NOT NULL AND destination_key <> '' GROUP BY 1, 2
+"""
+
+FLEET_PROFILE_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT type_of_mobile, {CATEGORY_SQL} AS category, count(DISTINCT mmsi) AS vessels, count(*) AS reports
+FROM silver GROUP BY 1, 2
+"""
+
+CATEGORY_SHARE_TREND_SQL = f"""
+WITH {SILVER_CTE_SQL},
+d AS (SELECT CAST(timestamp AS DATE) AS report_date, {CATEGORY_SQL} AS category, count(*) AS reports FROM silver GROUP BY 1, 2),
+s AS (SELECT *, reports / sum(reports) OVER (PARTITION BY report_date) AS share FROM d)
+SELECT s.report_date, s.category, s.reports, s.share, s.share - p.share AS share_change
+FROM s LEFT JOIN s AS p ON p.category = s.category AND p.report_date = s.report_date - INTERVAL 1 DAY
+"""
+
+TOP_VESSELS_BY_REPORTS_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY reports DESC, mmsi) AS INT) AS rank, mmsi, reports
+FROM (SELECT mmsi, count(*) AS reports FROM silver GROUP BY mmsi)
+ORDER BY rank LIMIT 20
+"""
+
+AREA_TIME_WINDOW_REPORTS_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT * FROM silver
+WHERE latitude BETWEEN 55.0 AND 56.0 AND longitude BETWEEN 10.0 AND 12.0
+  AND timestamp >= TIMESTAMP '2026-03-04 00:00:00' AND timestamp < TIMESTAMP '2026-03-04 06:00:00'
+"""
+
+LATEST_POSITION_PER_VESSEL_SQL = f"""
+WITH {SILVER_CTE_SQL}
+SELECT mmsi, timestamp, latitude, longitude, sog, cog, heading, navigational_status FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY timestamp DESC NULLS LAST, latitude DESC NULLS LAST,
+                                longitude DESC NULLS LAST) AS rn FROM silver) WHERE rn = 1
+"""
+
+SPEED_PERCENTILES_BY_CATEGORY_SQL = f"""
+WITH {SILVER_CTE_SQL},
+v AS (SELECT {CATEGORY_SQL} AS category, sog FROM silver WHERE sog IS NOT NULL AND sog <> 102.3),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY sog) AS rn, count(*) OVER (PARTITION BY category) AS n FROM v)
+SELECT category, count(*) AS samples,
+       min(sog) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50, min(sog) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90,
+       min(sog) FILTER (WHERE rn >= ceil(0.99 * n)) AS p99
+FROM r GROUP BY category
+"""
+
+APPROX_HEAVY_HITTER_VESSELS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+c AS (SELECT mmsi, count(*) AS n FROM silver GROUP BY mmsi)
+SELECT mmsi, CAST(n AS DOUBLE) AS estimated_reports FROM c WHERE n >= 0.01 * (SELECT count(*) FROM silver)
+"""

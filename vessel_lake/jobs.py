@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import fleet, gold, layers, lines, pipeline, quality, tracks, traffic
+from .plans import fleet, gold, incremental, layers, lines, pipeline, quality, tracks, traffic
 from .session import scratch_dir, use_utc
 from .sources import SchemaMismatchError, position_reports, read_table, reports_v2, write_table
 from .sources import feed_lines as read_feed_lines
@@ -51,6 +51,11 @@ def combined_feed_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.combined_silver(_reports(spark, tables_dir), reports_v2(spark, tables_dir))
 
 
+def silver_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into a silver store one arrival day at a time; return the final silver."""
+    return incremental.upsert_daily_batches(_reports(spark, tables_dir), scratch_dir(spark, "silver-store"))
+
+
 def report_time_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.report_time_parsing(_reports(spark, tables_dir))
 

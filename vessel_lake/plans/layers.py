@@ -81,14 +81,14 @@ def _parse_time_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, {_TS_SHAPE_SQL}) THEN try_strptime({col}, '%d/%m/%Y %H:%M:%S') END"
 
 
-def _bronze_select_sql(source: str, imo: str = "imo") -> str:
+def bronze_select_sql(source: str, imo: str = "imo") -> str:
     cols = [f"{_parse_time_sql('timestamp')} AS timestamp"] + [
         f"{imo} AS imo" if c == "imo" else c for c in REPORT_COLUMNS[1:]
     ]
     return f"SELECT {', '.join(cols)} FROM {source}"
 
 
-def _silver_select_sql(bronze_name: str) -> str:
+def silver_select_sql(bronze_name: str) -> str:
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in SURVIVOR_ORDER)
     keys = ", ".join(REPORT_KEY)
     cols = ", ".join(f"lower(trim({c}, ' ')) AS {c}" if c in LABEL_COLUMNS else c for c in REPORT_COLUMNS)
@@ -100,15 +100,15 @@ def _silver_select_sql(bronze_name: str) -> str:
 
 
 PARSE_REPORT_TIME_SQL = _parse_time_sql
-BRONZE_CTE_SQL = f"bronze AS ({_bronze_select_sql('position_reports')})"
-SILVER_CTE_SQL = f"{BRONZE_CTE_SQL}, silver AS ({_silver_select_sql('bronze')})"
+BRONZE_CTE_SQL = f"bronze AS ({bronze_select_sql('position_reports')})"
+SILVER_CTE_SQL = f"{BRONZE_CTE_SQL}, silver AS ({silver_select_sql('bronze')})"
 
 BRONZE_SQL = f"WITH {BRONZE_CTE_SQL} SELECT * FROM bronze"
 SILVER_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver"
-DRIFTED_BRONZE_SQL = _bronze_select_sql(
+DRIFTED_BRONZE_SQL = bronze_select_sql(
     "reports_v2", imo="CASE WHEN regexp_full_match(imo, '[0-9]+') THEN TRY_CAST(imo AS BIGINT) END"
 )
 COMBINED_SILVER_SQL = (
-    f"WITH bronze AS ({_bronze_select_sql('position_reports')} UNION ALL {DRIFTED_BRONZE_SQL}), "
-    f"silver AS ({_silver_select_sql('bronze')}) SELECT * FROM silver"
+    f"WITH bronze AS ({bronze_select_sql('position_reports')} UNION ALL {DRIFTED_BRONZE_SQL}), "
+    f"silver AS ({silver_select_sql('bronze')}) SELECT * FROM silver"
 )

@@ -15,7 +15,8 @@ from ..operators import running_count, with_previous
 from ..schemas import DEFAULT_MMSI
 from .layers import SILVER_CTE_SQL
 
-_HOUR = F.date_trunc("hour", F.col("timestamp"))
+def _hour() -> F.Column:
+    return F.date_trunc("hour", F.col("timestamp"))
 
 
 def _positions(silver: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def _positions(silver: DataFrame) -> DataFrame:
 
 
 def _with_previous_position(silver: DataFrame) -> DataFrame:
-    steps = with_previous(_positions(silver), ["mmsi"], ["timestamp", "latitude", "longitude"], [], _HOUR)
+    steps = with_previous(_positions(silver), ["mmsi"], ["timestamp", "latitude", "longitude"], [], _hour())
     return steps.withColumn(
         "_dist", haversine_nm(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     )
@@ -61,7 +62,7 @@ def _distinct_times(silver: DataFrame) -> DataFrame:
 
 def track_gaps(silver: DataFrame, min_minutes: float = 30.0) -> DataFrame:
     """Silences longer than ``min_minutes`` between consecutive distinct report times of a vessel."""
-    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _HOUR)
+    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _hour())
     minutes = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(60_000_000.0)
     out = steps.select(
         "mmsi", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), minutes.alias("gap_minutes")
@@ -71,12 +72,12 @@ def track_gaps(silver: DataFrame, min_minutes: float = 30.0) -> DataFrame:
 
 def trip_segmentation(silver: DataFrame, max_silence_minutes: float = 60.0) -> DataFrame:
     """Trips per vessel, split where reports fall silent for more than ``max_silence_minutes``."""
-    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _HOUR)
+    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _hour())
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     starts = steps.withColumn(
         "_start", F.col("prev_timestamp").isNull() | (gap > F.lit(int(max_silence_minutes * 60_000_000)))
     )
-    numbered = running_count(starts, ["mmsi"], "timestamp", "_start", _HOUR, "trip_no")
+    numbered = running_count(starts, ["mmsi"], "timestamp", "_start", _hour(), "trip_no")
     return numbered.groupBy("mmsi", F.col("trip_no").cast("int").alias("trip_no")).agg(
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
@@ -87,7 +88,7 @@ def trip_segmentation(silver: DataFrame, max_silence_minutes: float = 60.0) -> D
 def draught_change_events(silver: DataFrame) -> DataFrame:
     """Each change of a vessel's reported draught between consecutive reports that carry one."""
     rows = silver.where(F.col("draught").isNotNull()).select("mmsi", "timestamp", "draught")
-    steps = with_previous(rows, ["mmsi"], ["timestamp", "draught"], [], _HOUR)
+    steps = with_previous(rows, ["mmsi"], ["timestamp", "draught"], [], _hour())
     changed = steps.where(F.col("prev_draught").isNotNull() & (F.col("prev_draught") != F.col("draught")))
     return changed.select(
         "mmsi", F.col("timestamp").alias("changed_at"), F.col("prev_draught").alias("old_draught"),

@@ -57,14 +57,38 @@ def duck_rows(con, sql: str, digits: int = 9):
     return _counter(cur.fetchall(), digits), cols
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def _sorted_rows(records, digits: int):
+    rows = [tuple(_norm(v, 15) for v in rec) for rec in records]
+    return sorted(rows, key=lambda r: tuple(_coarse(v) for v in r))
+
+
 def diff(spark_df, con, sql: str, digits: int = 9) -> str | None:
-    """None when equal, else a short description of the difference."""
-    s, scols = spark_rows(spark_df, digits)
-    d, dcols = duck_rows(con, sql, digits)
-    if scols != dcols:
-        return f"columns differ: {scols} vs {dcols}"
-    if s == d:
+    """None when equal (floats within a relative 1e-9), else a short description of the difference."""
+    srows = _sorted_rows([tuple(r) for r in spark_df.collect()], digits)
+    cur = con.execute(sql)
+    dcols = [d[0] for d in cur.description]
+    drows = _sorted_rows(cur.fetchall(), digits)
+    if list(spark_df.columns) != dcols:
+        return f"columns differ: {spark_df.columns} vs {dcols}"
+    if len(srows) == len(drows) and all(_close(a, b, 1e-9) for a, b in zip(srows, drows)):
         return None
+    s, d = _counter(srows, digits), _counter(drows, digits)
     only_s = list((s - d).items())[:3]
     only_d = list((d - s).items())[:3]
-    return f"rows {sum(s.values())} vs {sum(d.values())}; only spark {only_s}; only duckdb {only_d}"
+    return f"rows {len(srows)} vs {len(drows)}; only spark {only_s}; only duckdb {only_d}"

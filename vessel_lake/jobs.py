@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import fleet, gold, incremental, layers, lines, pipeline, quality, tracks, traffic
-from .session import scratch_dir, use_utc
+from .session import checkpoint_dir, scratch_dir, use_utc
 from .sources import SchemaMismatchError, position_reports, read_table, reports_v2, write_table
 from .sources import feed_lines as read_feed_lines
 
@@ -25,6 +25,17 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.silver_from_reports(_reports(spark, tables_dir))
 
 
+def _silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the key columns of silver, for jobs that read nothing else."""
+    return layers.silver_keys(layers.bronze(_reports(spark, tables_dir)))
+
+
+def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver materialized once in the checkpoint folder, for jobs that read it several times."""
+    checkpoint_dir(spark)
+    return _silver(spark, tables_dir).checkpoint(eager=True)
+
+
 # Ingest and cleaning -------------------------------------------------------------
 
 
@@ -88,7 +99,7 @@ def dim_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.dim_time(_silver(spark, tables_dir))
+    return gold.dim_time(_silver_keys(spark, tables_dir))
 
 
 def fact_with_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +108,7 @@ def fact_with_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snowflake_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the gold tables from the feed and report through them."""
-    silver = _silver(spark, tables_dir)
+    silver = _stored_silver(spark, tables_dir)
     return gold.snowflake_daily_report(
         gold.fact_movements(silver, with_keys=True, with_id=False),
         gold.dim_vessel(silver),
@@ -179,7 +190,7 @@ def vessel_dimension_consistency(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def gold_referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    silver = _silver(spark, tables_dir)
+    silver = _stored_silver(spark, tables_dir)
     return quality.gold_referential_integrity(
         gold.fact_movements(silver, with_keys=True, with_id=False),
         gold.dim_vessel(silver),
@@ -213,7 +224,7 @@ def status_profile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_density_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.grid_density_daily(_silver(spark, tables_dir))
+    return traffic.grid_density_daily(_silver_keys(spark, tables_dir))
 
 
 def destination_summary_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,19 +271,19 @@ def approx_heavy_hitter_vessels(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def vessel_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.vessel_daily_distance(_silver(spark, tables_dir))
+    return tracks.vessel_daily_distance(_silver_keys(spark, tables_dir))
 
 
 def implied_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.implied_speed_outliers(_silver(spark, tables_dir))
+    return tracks.implied_speed_outliers(_silver_keys(spark, tables_dir))
 
 
 def track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.track_gaps(_silver(spark, tables_dir))
+    return tracks.track_gaps(_silver_keys(spark, tables_dir))
 
 
 def trip_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.trip_segmentation(_silver(spark, tables_dir))
+    return tracks.trip_segmentation(_silver_keys(spark, tables_dir))
 
 
 def draught_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +291,7 @@ def draught_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reporting_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.reporting_interval_stats(_silver(spark, tables_dir))
+    return tracks.reporting_interval_stats(_silver_keys(spark, tables_dir))
 
 
 def vessel_static_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +307,7 @@ def vessel_identity_components(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def vessel_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.vessel_encounters(_silver(spark, tables_dir))
+    return fleet.vessel_encounters(_silver_keys(spark, tables_dir))
 
 
 def anchorage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

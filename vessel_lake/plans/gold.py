@@ -21,20 +21,25 @@ def ship_types(silver: DataFrame) -> DataFrame:
 
 def dim_ship_type_category(silver: DataFrame) -> DataFrame:
     """Categories that occur in silver, keyed by the SHA-256 of the category name."""
-    cats = ship_types(silver).select("ship_type_category").distinct()
+    return _categories(ship_types(silver))
+
+
+def _categories(types: DataFrame) -> DataFrame:
+    cats = types.select("ship_type_category").distinct()
     return cats.select(hash_key(F.col("ship_type_category")).alias("ship_type_category_id"), "ship_type_category")
 
 
 def dim_ship_type(silver: DataFrame) -> DataFrame:
     """Ship types with their own hash key and their category's key.
 
-    Lookups are plain equi-joins, so a NULL ship type finds no category and gives one
+    Everything derives from one distinct list of ship types, so the plan scans silver
+    once. Lookups are plain equi-joins: a NULL ship type finds no category and gives one
     all-NULL row.
     """
-    types = silver.select("ship_type").distinct().withColumn("ship_type_id", hash_key(F.col("ship_type")))
     pairs = ship_types(silver)
+    types = pairs.select("ship_type").withColumn("ship_type_id", hash_key(F.col("ship_type")))
     # The category table has at most one row per category of the fixed code list.
-    categories = F.broadcast(dim_ship_type_category(silver))
+    categories = F.broadcast(_categories(pairs))
     joined = types.join(pairs, "ship_type", "left").join(categories, "ship_type_category", "left")
     return joined.select("ship_type_id", F.col("ship_type").alias("ship_type_code"), "ship_type_category_id")
 

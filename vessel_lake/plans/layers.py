@@ -61,6 +61,15 @@ def silver(bronze_df: DataFrame) -> DataFrame:
     return finish_silver(dedup_reports(require(bronze_df)))
 
 
+def silver_keys(bronze_df: DataFrame) -> DataFrame:
+    """The report-key columns of silver.
+
+    Silver holds exactly one row per report key, so its key columns are the distinct keys
+    of the required rows: no survivor has to be chosen and only four columns are read.
+    """
+    return require(bronze_df).select(*REPORT_KEY).distinct()
+
+
 def silver_from_reports(reports: DataFrame) -> DataFrame:
     """Silver straight from the typed report feed."""
     return silver(bronze(reports))

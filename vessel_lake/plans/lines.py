@@ -66,3 +66,24 @@ def feed_file_summary(lines: DataFrame) -> DataFrame:
         F.min(first_time).alias("first_report"),
         F.max(first_time).alias("last_report"),
     )
+
+
+# DuckDB reference SQL ------------------------------------------------------------------
+
+_TEXT_SQL = "regexp_replace(line, '\\r$', '')"
+
+FEED_FILE_SUMMARY_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line, {_TEXT_SQL} AS t,
+         line_no <> 1 AND {_TEXT_SQL} <> '' AS is_data
+  FROM feed_lines
+), p AS (
+  SELECT *, CASE WHEN is_data AND regexp_full_match(split_part(t, ',', 1), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 THEN try_strptime(split_part(t, ',', 1), '%d/%m/%Y %H:%M:%S') END AS ts
+  FROM l
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_data) AS data_lines,
+       bool_and(ends_with(line, chr(13))) AS crlf, bool_or(line_no = 1 AND starts_with(line, chr(65279))) AS bom,
+       min(ts) AS first_report, max(ts) AS last_report
+FROM p GROUP BY file_name
+"""

@@ -72,11 +72,17 @@ def arrival_dates(reports: DataFrame) -> list:
     return sorted(r[0] for r in reports.select(F.to_date("received_at")).distinct().collect())
 
 
+def arrival_day(reports: DataFrame, day) -> DataFrame:
+    """Reports received on one UTC day, as a range on ``received_at`` that reaches the scan."""
+    start = F.to_timestamp(F.lit(day.isoformat()))
+    return reports.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
+
+
 def upsert_daily_batches(reports: DataFrame, store_path: str) -> DataFrame:
     """Merge the feed into the silver store one arrival day at a time, in date order."""
     use_utc(reports.sparkSession)
     for day in arrival_dates(reports):
-        merge_batch(bronze(reports.where(F.to_date("received_at") == F.lit(day))), store_path)
+        merge_batch(bronze(arrival_day(reports, day)), store_path)
     return read_silver_store(reports.sparkSession, store_path)
 
 

@@ -217,7 +217,7 @@ FROM position_reports GROUP BY 1
 """
 
 REPORT_VALIDATION_QUARANTINE_SQL = f"""
-SELECT * FROM (
+SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM (
   SELECT *, list_filter([
     CASE WHEN ({PARSE_REPORT_TIME_SQL('timestamp')}) IS NULL THEN 'bad_timestamp' END,
     CASE WHEN mmsi IS NULL THEN 'missing_mmsi' END,

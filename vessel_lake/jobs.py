@@ -290,6 +290,10 @@ def draught_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.draught_change_events(_silver(spark, tables_dir))
 
 
+def destination_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.destination_change_events(_silver(spark, tables_dir))
+
+
 def reporting_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.reporting_interval_stats(_silver_keys(spark, tables_dir))
 

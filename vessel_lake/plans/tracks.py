@@ -96,6 +96,29 @@ def draught_change_events(silver: DataFrame) -> DataFrame:
     )
 
 
+def destination_change_events(silver: DataFrame) -> DataFrame:
+    """Each change of a vessel's stated destination or ETA text between consecutive reports stating a destination.
+
+    Rows of one vessel are ordered by time, then destination, then ETA text (NULLs
+    first); every consecutive pair whose destination or ETA differs gives one event, so a
+    voyage's revisions can be followed over the week.
+    """
+    rows = silver.where(F.col("destination").isNotNull()).select("mmsi", "timestamp", "destination", "eta")
+    steps = with_previous(rows, ["mmsi"], ["timestamp", "destination", "eta"], [], _hour())
+    changed = steps.where(
+        F.col("prev_timestamp").isNotNull()
+        & ~(F.col("prev_destination").eqNullSafe(F.col("destination")) & F.col("prev_eta").eqNullSafe(F.col("eta")))
+    )
+    return changed.select(
+        "mmsi",
+        F.col("timestamp").alias("changed_at"),
+        F.col("prev_destination").alias("old_destination"),
+        F.col("destination").alias("new_destination"),
+        F.col("prev_eta").alias("old_eta"),
+        F.col("eta").alias("new_eta"),
+    )
+
+
 def reporting_interval_stats(silver: DataFrame) -> DataFrame:
     """Per vessel (default id excluded): interval count, nearest-rank median and longest interval."""
     times = silver.where(F.col("mmsi") != DEFAULT_MMSI).select("mmsi", "timestamp").distinct()
@@ -210,6 +233,16 @@ t AS (SELECT mmsi, timestamp, draught, lag(draught) OVER (PARTITION BY mmsi ORDE
 SELECT mmsi, timestamp AS changed_at, prev AS old_draught, draught AS new_draught FROM t WHERE prev <> draught
 """
 
+DESTINATION_CHANGE_EVENTS_SQL = f"""
+WITH {SILVER_CTE_SQL},
+t AS (SELECT mmsi, timestamp, destination, eta,
+             lag(timestamp) OVER w AS pts, lag(destination) OVER w AS pdest, lag(eta) OVER w AS peta
+      FROM silver WHERE destination IS NOT NULL
+      WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, destination NULLS FIRST, eta NULLS FIRST))
+SELECT mmsi, timestamp AS changed_at, pdest AS old_destination, destination AS new_destination, peta AS old_eta, eta AS new_eta
+FROM t WHERE pts IS NOT NULL AND (pdest IS DISTINCT FROM destination OR peta IS DISTINCT FROM eta)
+"""
+
 REPORTING_INTERVAL_STATS_SQL = f"""
 WITH {SILVER_CTE_SQL},
 t AS (SELECT mmsi, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY mmsi ORDER BY timestamp)) AS iv

@@ -1,8 +1,9 @@
 """Per-vessel sequences: distances, impossible jumps, silences, trips, draught changes, history.
 
 Steps over consecutive reports use the bucketed sequence operators, so the default radio
-id, which mixes many devices and carries about a tenth of all rows, is split by hour
-rather than sent to one task. Queries that exclude that id use plain per-vessel windows.
+id, which mixes many devices and carries about a tenth of all rows, is split by minute
+rather than sent to one task; each vessel's summary of buckets has at most one row per
+minute of the week. Queries that exclude that id use plain per-vessel windows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from ..operators import running_count, with_previous
 from ..schemas import DEFAULT_MMSI
 from .layers import SILVER_CTE_SQL
 
-def _hour() -> F.Column:
-    return F.date_trunc("hour", F.col("timestamp"))
+def _bucket() -> F.Column:
+    return F.date_trunc("minute", F.col("timestamp"))
 
 
 def _positions(silver: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _positions(silver: DataFrame) -> DataFrame:
 
 
 def _with_previous_position(silver: DataFrame) -> DataFrame:
-    steps = with_previous(_positions(silver), ["mmsi"], ["timestamp", "latitude", "longitude"], [], _hour())
+    steps = with_previous(_positions(silver), ["mmsi"], ["timestamp", "latitude", "longitude"], [], _bucket())
     return steps.withColumn(
         "_dist", haversine_nm(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     )
@@ -62,7 +63,7 @@ def _distinct_times(silver: DataFrame) -> DataFrame:
 
 def track_gaps(silver: DataFrame, min_minutes: float = 30.0) -> DataFrame:
     """Silences longer than ``min_minutes`` between consecutive distinct report times of a vessel."""
-    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _hour())
+    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _bucket())
     minutes = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(60_000_000.0)
     out = steps.select(
         "mmsi", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), minutes.alias("gap_minutes")
@@ -72,12 +73,12 @@ def track_gaps(silver: DataFrame, min_minutes: float = 30.0) -> DataFrame:
 
 def trip_segmentation(silver: DataFrame, max_silence_minutes: float = 60.0) -> DataFrame:
     """Trips per vessel, split where reports fall silent for more than ``max_silence_minutes``."""
-    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _hour())
+    steps = with_previous(_distinct_times(silver), ["mmsi"], ["timestamp"], [], _bucket())
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     starts = steps.withColumn(
         "_start", F.col("prev_timestamp").isNull() | (gap > F.lit(int(max_silence_minutes * 60_000_000)))
     )
-    numbered = running_count(starts, ["mmsi"], "timestamp", "_start", _hour(), "trip_no")
+    numbered = running_count(starts, ["mmsi"], "timestamp", "_start", _bucket(), "trip_no")
     return numbered.groupBy("mmsi", F.col("trip_no").cast("int").alias("trip_no")).agg(
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
@@ -88,7 +89,7 @@ def trip_segmentation(silver: DataFrame, max_silence_minutes: float = 60.0) -> D
 def draught_change_events(silver: DataFrame) -> DataFrame:
     """Each change of a vessel's reported draught between consecutive reports that carry one."""
     rows = silver.where(F.col("draught").isNotNull()).select("mmsi", "timestamp", "draught")
-    steps = with_previous(rows, ["mmsi"], ["timestamp", "draught"], [], _hour())
+    steps = with_previous(rows, ["mmsi"], ["timestamp", "draught"], [], _bucket())
     changed = steps.where(F.col("prev_draught").isNotNull() & (F.col("prev_draught") != F.col("draught")))
     return changed.select(
         "mmsi", F.col("timestamp").alias("changed_at"), F.col("prev_draught").alias("old_draught"),
@@ -104,7 +105,7 @@ def destination_change_events(silver: DataFrame) -> DataFrame:
     voyage's revisions can be followed over the week.
     """
     rows = silver.where(F.col("destination").isNotNull()).select("mmsi", "timestamp", "destination", "eta")
-    steps = with_previous(rows, ["mmsi"], ["timestamp", "destination", "eta"], [], _hour())
+    steps = with_previous(rows, ["mmsi"], ["timestamp", "destination", "eta"], [], _bucket())
     changed = steps.where(
         F.col("prev_timestamp").isNotNull()
         & ~(F.col("prev_destination").eqNullSafe(F.col("destination")) & F.col("prev_eta").eqNullSafe(F.col("eta")))

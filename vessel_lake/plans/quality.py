@@ -101,11 +101,11 @@ def report_validation_quarantine(reports: DataFrame) -> DataFrame:
 def duplicate_reception_daily(bronze_df: DataFrame) -> DataFrame:
     """Per UTC report date: rows, exact repeats, repeated report keys and keys whose copies differ.
 
-    One shuffle on the report key serves both the distinct-row and the per-key counts,
-    because hash partitioning on the key also clusters every full row.
+    Exact copies are counted first with a map-side combined aggregate over the full row, so
+    even a run of copies holding a large share of the feed collapses before any shuffle;
+    the per-key step then works on distinct rows only.
     """
-    rows = require(bronze_df).repartition(*REPORT_KEY)
-    per_row = rows.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = require(bronze_df).groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(*REPORT_KEY).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )

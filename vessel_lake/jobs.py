@@ -181,6 +181,10 @@ def arrival_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_latency_hourly(_reports(spark, tables_dir))
 
 
+def arrival_latency_by_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrival_latency_by_vessel(_reports(spark, tables_dir))
+
+
 def imo_check_digit_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.imo_check_digit_validation(_silver(spark, tables_dir))
 

@@ -133,6 +133,28 @@ def arrival_latency_hourly(reports: DataFrame) -> DataFrame:
     return counts.join(quantiles, "hour").select("hour", "rows", "late_rows", "ahead_rows", "p50_latency", "p95_latency")
 
 
+def arrival_latency_by_vessel(reports: DataFrame) -> DataFrame:
+    """Per radio id: delivery delay of its reports, to find transponders or links that lag.
+
+    Rows with a parseable report time and an mmsi count, repeated rows each time: rows,
+    late rows (over an hour), rows arriving before their report time, and exact
+    nearest-rank median and 95th percentile delay. The default radio id is one group here;
+    the distributed quantiles never gather it into one task.
+    """
+    ts = parse_report_time(F.col("timestamp"))
+    timed = reports.where(F.col("mmsi").isNotNull()).select("mmsi", ts.alias("_ts"), "received_at")
+    timed = timed.where(F.col("_ts").isNotNull()).select(
+        "mmsi", seconds_between(F.col("received_at"), F.col("_ts")).alias("latency")
+    )
+    counts = timed.groupBy("mmsi").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("latency") > 3600).alias("late_rows"),
+        F.count_if(F.col("latency") < 0).alias("ahead_rows"),
+    )
+    quantiles = nearest_rank_quantiles(timed, ["mmsi"], "latency", {"p50_latency": 0.5, "p95_latency": 0.95})
+    return counts.join(quantiles, "mmsi").select("mmsi", "rows", "late_rows", "ahead_rows", "p50_latency", "p95_latency")
+
+
 def imo_check_digit_validation(silver: DataFrame) -> DataFrame:
     """Each non-NULL silver imo: whether its check digit holds, radio ids using it, rows."""
     per_imo = silver.where(F.col("imo").isNotNull()).groupBy("imo").agg(
@@ -258,6 +280,21 @@ SELECT hour, count(*) AS rows, count(*) FILTER (WHERE latency > 3600) AS late_ro
 FROM r GROUP BY hour
 """
 
+ARRIVAL_LATENCY_BY_VESSEL_SQL = f"""
+WITH t AS (
+  SELECT mmsi, (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS latency
+  FROM (SELECT mmsi, {PARSE_REPORT_TIME_SQL('timestamp')} AS ts, received_at FROM position_reports)
+  WHERE ts IS NOT NULL AND mmsi IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY latency) AS rn, count(*) OVER (PARTITION BY mmsi) AS n FROM t
+)
+SELECT mmsi, count(*) AS rows, count(*) FILTER (WHERE latency > 3600) AS late_rows,
+       count(*) FILTER (WHERE latency < 0) AS ahead_rows,
+       min(latency) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_latency,
+       min(latency) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_latency
+FROM r GROUP BY mmsi
+"""
+
 IMO_CHECK_DIGIT_VALIDATION_SQL = f"""
 WITH {SILVER_CTE_SQL}
 SELECT imo,

@@ -282,6 +282,10 @@ def implied_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.implied_speed_outliers(_silver_keys(spark, tables_dir))
 
 
+def speed_report_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.speed_report_consistency(_silver(spark, tables_dir))
+
+
 def track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.track_gaps(_silver_keys(spark, tables_dir))
 

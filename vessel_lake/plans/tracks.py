@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import haversine_nm, valid_position
 from ..operators import running_count, with_previous
-from ..schemas import DEFAULT_MMSI
+from ..schemas import DEFAULT_MMSI, SOG_UNAVAILABLE
 from .layers import SILVER_CTE_SQL
 
 def _bucket() -> F.Column:
@@ -57,6 +57,33 @@ def implied_speed_outliers(silver: DataFrame, max_knots: float = 60.0) -> DataFr
     return out.where(F.col("implied_knots") > max_knots)
 
 
+def speed_report_consistency(silver: DataFrame, max_gap_knots: float = 10.0) -> DataFrame:
+    """Reports whose stated speed over ground disagrees with the speed implied by the previous position.
+
+    Consecutive valid positions of one vessel are taken as in the implied-speed check
+    (pairs with equal timestamps skipped); a report is listed when its usable sog differs
+    from the implied speed by more than ``max_gap_knots`` - a sign of a faulty sensor, a
+    shared radio id or a spoofed position.
+    """
+    rows = silver.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
+        "mmsi", "timestamp", "latitude", "longitude", "sog"
+    )
+    steps = with_previous(rows, ["mmsi"], ["timestamp", "latitude", "longitude"], [], _bucket())
+    steps = steps.where(
+        (F.col("prev_timestamp") != F.col("timestamp")) & F.col("sog").isNotNull() & (F.col("sog") != SOG_UNAVAILABLE)
+    )
+    dist = haversine_nm(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    hours = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(3_600_000_000.0)
+    out = steps.select(
+        "mmsi",
+        F.col("prev_timestamp").alias("prev_time"),
+        F.col("timestamp").alias("time"),
+        F.col("sog").alias("reported_sog"),
+        (dist / hours).alias("implied_knots"),
+    ).withColumn("gap_knots", F.abs(F.col("reported_sog") - F.col("implied_knots")))
+    return out.where(F.col("gap_knots") > max_gap_knots)
+
+
 def _distinct_times(silver: DataFrame) -> DataFrame:
     return silver.groupBy("mmsi", "timestamp").agg(F.count(F.lit(1)).alias("_rows"))
 
@@ -207,6 +234,20 @@ d AS (SELECT mmsi, pts AS prev_time, timestamp AS time, {_HAVERSINE_SQL} AS dist
 SELECT mmsi, prev_time, time, distance_nm, distance_nm / hours AS implied_knots FROM d WHERE distance_nm / hours > 60
 """
 
+SPEED_REPORT_CONSISTENCY_SQL = f"""
+WITH {SILVER_CTE_SQL},
+steps AS (
+  SELECT mmsi, timestamp, latitude, longitude, sog,
+         lag(timestamp) OVER w AS pts, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM silver WHERE {_VALID_POS_SQL}
+  WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp, latitude, longitude)
+),
+d AS (SELECT mmsi, pts AS prev_time, timestamp AS time, sog AS reported_sog,
+             {_HAVERSINE_SQL} / ((epoch_us(timestamp) - epoch_us(pts)) / 3600000000.0) AS implied_knots
+      FROM steps WHERE pts IS NOT NULL AND pts <> timestamp AND sog IS NOT NULL AND sog <> 102.3)
+SELECT *, abs(reported_sog - implied_knots) AS gap_knots FROM d WHERE abs(reported_sog - implied_knots) > 10
+"""
+
 TRACK_GAPS_SQL = f"""
 WITH {SILVER_CTE_SQL},
 t AS (SELECT mmsi, timestamp, lag(timestamp) OVER (PARTITION BY mmsi ORDER BY timestamp) AS prev

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, mixing, tokens, urls
+from . import exact, languages, mixing, simhash, tokens, toxicity, urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 1024
+TOXIC_SCORE = 0.7
+SHINGLE_WORDS, HASH_DISTANCE = 4, 4
 URL_POLICY = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -53,3 +55,33 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
     with open(path, encoding="utf-8") as file:
         counted = tokens.count_tokens(_table(spark, tables_dir, "documents"), file.read(), ["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash and the group of near duplicates it is in."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), SHINGLE_WORDS, HASH_DISTANCE)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; one in five is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.identify(docs.select("doc_id", "text"), languages.learn_dictionaries(docs.where(~held_out)))
+    return found.select("doc.doc_id", "language", "score", "rejected").select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected"
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic; one in three is held out from learning."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "passages",
+    )

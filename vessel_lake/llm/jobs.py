@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, languages, mixing, simhash, tokens, toxicity, urls
+from . import exact, languages, leaks, mixing, passages, simhash, tokens, toxicity, urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 1024
@@ -85,3 +85,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return leaks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))

@@ -17,12 +17,12 @@ from .texts import blocks, letters_table, range_hashes, word_bounds
 
 SAMPLE_DOCUMENTS = 20_000
 MODEL_WORDS = 50_000
-PRIOR_DOCUMENTS = 50.0
+PRIOR_DOCUMENTS = 20.0
 STEM_BYTES = 7
 # Log-odds that every word costs, so that a passage ends where nothing toxic follows.
 DRIFT = 0.05
 _WORDS_PER_DOCUMENT = 300
-_DOUBT = 2.0
+_DOUBT = 2.5
 
 
 class Passage(NamedTuple):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vessel_lake.plans import layers, lines
@@ -101,3 +102,31 @@ def test_line_quarantine_matches_direct_reading(spark, sf_mid, sf_odd):
         rows = duckdb.connect().execute(f"SELECT file_name, line_no, line FROM '{folder}/feed_lines.parquet'").fetchall()
         got = {tuple(r) for r in lines.feed_line_quarantine(feed_lines(spark, folder)).collect()}
         assert got == _quarantine_expected(rows)
+
+
+def test_nested_files_strict_numbers_and_long_quoted_fields(spark, workdir):
+    from vessel_lake.schemas import REPORT_COLUMNS
+    from vessel_lake.sources import read_feed_csv, split_fields
+    from vessel_lake.streaming import feed_file_stream
+
+    # Made-up lines; the latitude holds what is no decimal number, the name is very long and quoted.
+    values = ["NaN", "Infinity", "5d", " 55.5", "n/a", "0x1p3"]
+    long_name = '"' + "a, " * 33_000 + '"'
+    lines = [f"01/03/2026 00:00:00,Class A,{i},{v},10.0,,,,,,,,{long_name}" for i, v in enumerate(values)]
+    os.makedirs(f"{workdir}/feed/20260301")
+    with open(f"{workdir}/feed/20260301/reports.csv", "w") as file:
+        file.write("\n".join([",".join(REPORT_COLUMNS), *lines]) + "\n")
+    got = {r.mmsi: r.latitude for r in read_feed_csv(spark, f"{workdir}/feed").collect()}
+    assert got == {0: None, 1: None, 2: None, 3: 55.5, 4: None, 5: None}
+    query = feed_file_stream(spark, f"{workdir}/feed").writeStream.format("memory").queryName("nested_feed").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("nested_feed").count() == len(values)
+    fields = spark.createDataFrame([(lines[0],)], "line string").select(F.size(split_fields(F.col("line"))).alias("n"))
+    assert fields.first().n == 13
+
+
+def test_digits_followed_by_a_line_feed_are_no_number(spark):
+    from vessel_lake.functions import digits_to_long
+
+    rows = spark.createDataFrame([("123",), ("123\n",)], "t string").select(digits_to_long(F.col("t")).alias("n")).collect()
+    assert [r.n for r in rows] == [123, None]

@@ -42,6 +42,16 @@ def test_components_with_a_hub_and_chains(spark):
     assert got == want
 
 
+def test_components_of_a_long_chain_are_whole(spark):
+    # Made-up links: each id shares a number with the next.
+    rnd = random.Random(1)
+    ids = rnd.sample(range(10_000), 400)
+    links = [(a, k) for k, pair in enumerate(zip(ids, ids[1:])) for a in pair]
+    edges = spark.createDataFrame(links, "mmsi long, imo long")
+    got = bipartite_components(edges.select("mmsi"), edges, "mmsi", "imo").collect()
+    assert {(r.component, r.component_size) for r in got} == {(min(ids), 400)} and len(got) == 400
+
+
 def _haversine(a, b):
     p1, p2 = math.radians(a[0]), math.radians(b[0])
     h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from vessel_lake.sources import SchemaMismatchError, read_table, write_table
+from vessel_lake.sources import SchemaMismatchError, read_table, replace_table, tables, write_table
 
 
 def test_overwrite_replaces_and_rerun_adds_nothing(spark, workdir):
@@ -34,3 +34,33 @@ def test_empty_batch_keeps_full_schema(spark, workdir):
     path = f"{workdir}/t"
     write_table(spark.range(0).withColumn("x", F.lit("a")), path)
     assert read_table(spark, path).columns == ["id", "x"]
+
+
+@pytest.mark.parametrize("by_partition", [False, True])
+def test_a_stop_while_a_table_is_replaced_loses_nothing(spark, workdir, monkeypatch, by_partition):
+    path = f"{workdir}/t"
+    options = {"partition_by": ["part"], "only_given_partitions": True} if by_partition else {}
+    rows = spark.range(12).withColumn("part", F.col("id") % 3)
+    replace_table(rows, path, **options)
+
+    def stopped(session, staged, place):
+        # The moment after the old files are gone and before the new ones are there.
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(place)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            replace_table(rows.unionByName(spark.range(50, 53).withColumn("part", F.lit(1).cast("long"))), path, **options)
+    want = [*range(12), 50, 51, 52]
+    assert sorted(r.id for r in read_table(spark, path).collect()) == want
+    replace_table(read_table(spark, path).where("id < 50"), path)
+    assert sorted(r.id for r in read_table(spark, path).collect()) == want[:12]
+
+
+def test_only_a_missing_path_counts_as_no_table(spark, workdir):
+    assert tables.table_schema(spark, f"{workdir}/none") is None
+    with open(f"{workdir}/broken.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        tables.table_schema(spark, f"{workdir}/broken.parquet")

@@ -30,18 +30,16 @@ def _categories(types: DataFrame) -> DataFrame:
 
 
 def dim_ship_type(silver: DataFrame) -> DataFrame:
-    """Ship types with their own hash key and their category's key.
+    """One row per distinct ship type, hashed, with the hash of its category.
 
-    Everything derives from one distinct list of ship types, so the plan scans silver
-    once. Lookups are plain equi-joins: a NULL ship type finds no category and gives one
-    all-NULL row.
+    A category follows from the type alone, so no lookup is needed. A NULL ship type has no keys.
     """
-    pairs = ship_types(silver)
-    types = pairs.select("ship_type").withColumn("ship_type_id", hash_key(F.col("ship_type")))
-    # The category table has at most one row per category of the fixed code list.
-    categories = F.broadcast(_categories(pairs))
-    joined = types.join(pairs, "ship_type", "left").join(categories, "ship_type_category", "left")
-    return joined.select("ship_type_id", F.col("ship_type").alias("ship_type_code"), "ship_type_category_id")
+    code = F.col("ship_type_code")
+    return silver.select(F.col("ship_type").alias("ship_type_code")).distinct().select(
+        hash_key(code).alias("ship_type_id"),
+        code,
+        F.when(code.isNotNull(), hash_key(categorize(code))).alias("ship_type_category_id"),
+    )
 
 
 def dim_vessel(silver: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import normalize_label, parse_eta
 from ..schemas import LABEL_COLUMNS, REPORT_COLUMNS, SILVER_COLUMNS
-from ..session import checkpoint_dir, use_utc
-from ..sources import read_table, table_schema
+from ..session import use_utc
+from ..sources import read_table, replace_table, table_schema
 from .layers import bronze, dedup_reports, require
 
 PARTITION = "report_date"
@@ -51,14 +51,8 @@ def merge_batch(batch_bronze: DataFrame, store_path: str) -> list:
     if table_schema(spark, store_path) is not None:
         current = read_table(spark, store_path).where(F.col(PARTITION).isin(dates))
         candidates = candidates.unionByName(_bronze_form(current))
-    checkpoint_dir(spark)
-    merged = _store_form(dedup_reports(candidates)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(store_path)
-    )
+    merged = _store_form(dedup_reports(candidates))
+    replace_table(merged, store_path, partition_by=[PARTITION], only_given_partitions=True)
     return dates
 
 

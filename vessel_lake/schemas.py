@@ -66,9 +66,9 @@ LABEL_COLUMNS: list[str] = ["navigational_status", "ship_type", "cargo_type"]
 
 # Report time and ETA text forms (Spark datetime patterns) and the exact shapes they must have.
 REPORT_TIME_PATTERN = "dd/MM/yyyy HH:mm:ss"
-REPORT_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+REPORT_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 ETA_PATTERN = "dd/MM/yyyy HH:mm"
-ETA_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+ETA_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 # Ship type categories: each category with its two-digit AIS type codes, first match wins.
 SHIP_TYPE_CATEGORIES: dict[str, list[str]] = {

@@ -7,6 +7,7 @@ from .tables import (
     check_schema,
     export_parquet,
     read_table,
+    replace_table,
     schema_differences,
     table_schema,
     write_table,
@@ -21,6 +22,7 @@ __all__ = [
     "position_reports",
     "read_feed_csv",
     "read_table",
+    "replace_table",
     "reports_v2",
     "schema_differences",
     "split_fields",

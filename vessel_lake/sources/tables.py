@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 DEFAULT_FORMAT = "parquet"
+_NO_TABLE = {"PATH_NOT_FOUND", "DELTA_TABLE_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 
 
 class SchemaMismatchError(ValueError):
@@ -26,17 +29,79 @@ class SchemaMismatchError(ValueError):
         super().__init__(f"refusing to overwrite {path}: " + "; ".join(parts))
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _staging(path: str) -> str:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_staging_{name}"
+
+
+def replace_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = DEFAULT_FORMAT,
+    partition_by: list[str] | None = None,
+    only_given_partitions: bool = False,
+) -> None:
+    """Replace a table, or only the partitions that ``df`` has rows for, so that a stop loses nothing.
+
+    The rows are first written in full to a staging folder beside the table, so ``df`` may read the table
+    itself. If the job stops while the table is replaced, the next read or write of the table
+    finishes that from the staged rows. A format with atomic overwrites needs no staging.
+    """
+    spark = df.sparkSession
+    if fmt != DEFAULT_FORMAT:
+        writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by or [])
+        (writer.option("partitionOverwriteMode", "dynamic") if only_given_partitions else writer).save(path)
+        return
+    kind = "partitions" if only_given_partitions else "all"
+    staged = f"{_staging(path)}/{kind}-{'+'.join(partition_by or [])}-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    _publish(spark, staged, path)
+    system, place = _files(spark, staged)
+    system.delete(place, True)
+
+
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    kind, columns, _ = staged.rpartition("/")[2].split("-")
+    writer = spark.read.parquet(staged).write.mode("overwrite")
+    if columns:
+        writer = writer.partitionBy(*columns.split("+"))
+    writer.option("partitionOverwriteMode", "dynamic" if kind == "partitions" else "static").parquet(path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Apply the staged rows of a replacement that was stopped after they were complete, once."""
+    system, place = _files(spark, _staging(path))
+    if not system.exists(place):
+        return
+    for entry in system.listStatus(place):
+        staged = f"{_staging(path)}/{entry.getPath().getName()}"
+        done = _files(spark, f"{staged}/_APPLIED")[1]
+        if system.exists(_files(spark, f"{staged}/_SUCCESS")[1]) and not system.exists(done):
+            _publish(spark, staged, path)
+            system.create(done).close()
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Current contents of a layer table."""
+    if fmt == DEFAULT_FORMAT:
+        finish_replacement(spark, path)
     return spark.read.format(fmt).load(path)
 
 
 def table_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> T.StructType | None:
     """Schema of the table at ``path``, or None when there is no table there yet."""
     try:
-        return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+        return read_table(spark, path, fmt).schema
+    except AnalysisException as error:
+        if error.getCondition() in _NO_TABLE:
+            return None
+        raise
 
 
 def schema_differences(old: T.StructType, new: T.StructType) -> tuple[list[str], list[str], list[str], bool]:
@@ -85,10 +150,7 @@ def write_table(
         existing = table_schema(df.sparkSession, path, fmt)
         if existing is not None:
             check_schema(df, existing, path)
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    replace_table(df, path, fmt, partition_by)
 
 
 def export_parquet(df: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ from ..functions import categorize, parse_report_time
 from ..plans import incremental, layers
 from ..schemas import RAW_SCHEMA
 from ..session import use_utc
-from ..sources import read_table, table_schema
+from ..sources import read_feed_csv, read_table, replace_table, table_schema
 
 # The delivered feed: the 26 declared fields, then the arrival time.
 FEED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("received_at", T.TimestampType(), True)])
@@ -29,7 +29,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def report_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1, schema: T.StructType = FEED_SCHEMA
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, schema: T.StructType = FEED_SCHEMA
 ) -> DataFrame:
     """Landed Parquet report files as a stream, oldest file first."""
     use_utc(spark)
@@ -39,20 +39,11 @@ def report_stream(
     return reader.parquet(landing_dir)
 
 
-def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def feed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed comma-separated delivery files as a stream, read under the declared schema."""
     use_utc(spark)
-    reader = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_dir)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return read_feed_csv(spark, landing_dir, stream=True, **limit)
 
 
 def _start(writer, trigger: dict) -> StreamingQuery:
@@ -156,9 +147,8 @@ def start_latest_position(
             candidates.groupBy("mmsi")
             .agg(F.max(ranked).alias("_w"))
             .select(*[F.col("_w.row")[c].alias(c) for c in LATEST_COLUMNS])
-            .checkpoint(eager=True)
         )
-        latest.write.mode("overwrite").parquet(latest_path)
+        replace_table(latest, latest_path)
         fresh.unpersist()
 
     return _foreach_batch(stream, handle, checkpoint, trigger)
@@ -186,7 +176,7 @@ def start_hourly_category_counts(
         counts = per_vessel.groupBy(incremental.PARTITION, "hour", "category").agg(
             F.sum("_n").cast("long").alias("reports"), F.count("mmsi").alias("vessels")
         ).select("hour", "category", "reports", "vessels", incremental.PARTITION)
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(incremental.PARTITION).parquet(counts_path)
+        replace_table(counts, counts_path, partition_by=[incremental.PARTITION], only_given_partitions=True)
 
     return _foreach_batch(stream, handle, checkpoint, trigger)
 

@@ -22,7 +22,8 @@ STEM_BYTES = 7
 # Log-odds that every word costs, so that a passage ends where nothing toxic follows.
 DRIFT = 0.05
 _WORDS_PER_DOCUMENT = 300
-_DOUBT = 2.5
+# Standard errors by which a word's use must differ: chance gives less than one such word in a million.
+_SURPRISE = 5.0
 
 
 class Passage(NamedTuple):
@@ -41,6 +42,7 @@ class Model(NamedTuple):
     decay: float
     slope: float
     intercept: float
+    drift: float = DRIFT
 
 
 def maximal_segments(scores: np.ndarray) -> list[Passage]:
@@ -84,9 +86,9 @@ def _known_scores(words: np.ndarray, model: Model) -> np.ndarray:
 def word_scores(words: np.ndarray, stems: np.ndarray, model: Model) -> np.ndarray:
     """Score of each word: its own or its stem's, whichever says more, less the drift."""
     if not len(model.words):
-        return np.full(len(words), -DRIFT)
+        return np.full(len(words), -model.drift)
     own, stem = _known_scores(words, model), _known_scores(stems, model)
-    return np.where(np.abs(own) >= np.abs(stem), own, stem) - DRIFT
+    return np.where(np.abs(own) >= np.abs(stem), own, stem) - model.drift
 
 
 def evidence(passages: list[Passage], words: int, decay: float) -> float:
@@ -141,11 +143,11 @@ def _document_counts(docs: DataFrame, classes: DataFrame | None, only: np.ndarra
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _decay(scores: np.ndarray, share: np.ndarray) -> float:
+def _decay(scores: np.ndarray, share: np.ndarray, drift: float) -> float:
     """The positive root of the equation that sets how fast chance scores thin out."""
     def excess(rate: float) -> float:
-        rest = max(0.0, 1 - share.sum()) * math.exp(-DRIFT * rate)
-        return float((share * np.exp(np.minimum(rate * (scores - DRIFT), 700))).sum()) + rest - 1
+        rest = max(0.0, 1 - share.sum()) * math.exp(-drift * rate)
+        return float((share * np.exp(np.minimum(rate * (scores - drift), 700))).sum()) + rest - 1
 
     low, high = 0.0, 1e-3
     while excess(high) < 0 and high < 100:
@@ -196,11 +198,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     share = np.array([everywhere.get(w, 0) for w in known[:, 0].tolist()]) / max(1, rows.count())
     in_toxic, in_clean = known[:, 1] + PRIOR_DOCUMENTS * share + 1e-2, known[:, 2] + PRIOR_DOCUMENTS * share + 1e-2
     odds = np.log(in_toxic / (toxic + PRIOR_DOCUMENTS)) - np.log(in_clean / (clean + PRIOR_DOCUMENTS))
-    doubt = _DOUBT * np.sqrt(1 / in_toxic + 1 / in_clean)
-    scores = np.sign(odds) * np.maximum(0, np.abs(odds) - np.minimum(doubt, np.abs(odds)))
-    kept = scores != 0
+    seen = known[:, 1:] + 0.0
+    expected = seen.sum(axis=1, keepdims=True) * np.array([toxic, clean]) / (toxic + clean)
+    ratio = 2 * (seen * np.log(np.maximum(seen, 1e-9) / expected)).sum(axis=1)
+    scores, kept = odds, ratio > _SURPRISE**2
     words, scores, share = words[kept], scores[kept], share[kept]
-    model = Model(words, scores, _decay(scores, share / _WORDS_PER_DOCUMENT), 1.0, 0.0)
+    share = share / _WORDS_PER_DOCUMENT
+    # Chance segments only thin out if the average word costs more than it gains.
+    drift = max(DRIFT, 2 * float((share * scores).sum()))
+    model = Model(words, scores, _decay(scores, share, drift), 1.0, 0.0, drift)
     pairs = _scored(rows.join(F.broadcast(classes), "key"), model, ["class"]).select("class", "evidence").collect()
     x, y = np.array([p["evidence"] for p in pairs]), np.array([p["class"] for p in pairs], float)
     slope, intercept = _logistic(x, y)

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["position_reports", "reports_v2", "feed_lines"]
+TABLES = ["position_reports", "reports_v2", "feed_lines", "ports"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

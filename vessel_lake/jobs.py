@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of delivered tables.
 
 Each job takes a SparkSession and the folder holding ``position_reports.parquet``,
-``reports_v2.parquet`` and ``feed_lines.parquet``, sets the session zone to UTC and returns
+``reports_v2.parquet``, ``feed_lines.parquet`` and ``ports.parquet``, sets the session zone to UTC and returns
 the job's result as a DataFrame. Jobs that write tables write them under a fresh folder
 inside the shared checkpoint folder and return what they read back.
 """
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import fleet, gold, incremental, layers, lines, pipeline, quality, tracks, traffic
-from .session import checkpoint_dir, scratch_dir, use_utc
-from .sources import SchemaMismatchError, position_reports, read_table, reports_v2, write_table
+from .plans import fleet, gold, incremental, layers, lines, pipeline, port_calls, quality, tracks, traffic
+from .session import scratch_dir, use_utc
+from .sources import SchemaMismatchError, ports, position_reports, read_table, reports_v2, stored, write_table
 from .sources import feed_lines as read_feed_lines
 
 
@@ -30,10 +30,15 @@ def _silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.silver_keys(layers.bronze(_reports(spark, tables_dir)))
 
 
-def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver materialized once in the checkpoint folder, for jobs that read it several times."""
-    checkpoint_dir(spark)
-    return _silver(spark, tables_dir).checkpoint(eager=True)
+def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key columns of silver written once, for jobs that read them several times."""
+    return stored(_silver_keys(spark, tables_dir), "silver-keys")
+
+
+def _stored_silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Silver, or some of its columns, written once for jobs that read it several times."""
+    silver = _silver(spark, tables_dir)
+    return stored(silver.select(*columns) if columns else silver, "silver-once")
 
 
 # Ingest and cleaning -------------------------------------------------------------
@@ -275,31 +280,35 @@ def approx_heavy_hitter_vessels(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def vessel_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.vessel_daily_distance(_silver_keys(spark, tables_dir))
+    return tracks.vessel_daily_distance(_stored_keys(spark, tables_dir))
 
 
 def implied_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.implied_speed_outliers(_silver_keys(spark, tables_dir))
+    return tracks.implied_speed_outliers(_stored_keys(spark, tables_dir))
 
 
 def speed_report_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.speed_report_consistency(_silver(spark, tables_dir))
+    return tracks.speed_report_consistency(
+        _stored_silver(spark, tables_dir, "mmsi", "timestamp", "latitude", "longitude", "sog")
+    )
 
 
 def track_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.track_gaps(_silver_keys(spark, tables_dir))
+    return tracks.track_gaps(_stored_keys(spark, tables_dir))
 
 
 def trip_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.trip_segmentation(_silver_keys(spark, tables_dir))
+    return tracks.trip_segmentation(_stored_keys(spark, tables_dir))
 
 
 def draught_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.draught_change_events(_silver(spark, tables_dir))
+    return tracks.draught_change_events(_stored_silver(spark, tables_dir, "mmsi", "timestamp", "draught"))
 
 
 def destination_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tracks.destination_change_events(_silver(spark, tables_dir))
+    return tracks.destination_change_events(
+        _stored_silver(spark, tables_dir, "mmsi", "timestamp", "destination", "eta")
+    )
 
 
 def reporting_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,3 +337,36 @@ def anchorage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ship_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.ship_category_classifier(_silver(spark, tables_dir))
+
+
+def track_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.track_resampling(_stored_keys(spark, tables_dir))
+
+
+# Ports and voyages ------------------------------------------------------------------
+
+_TRACK = ["mmsi", "timestamp", "latitude", "longitude"]
+
+
+def port_call_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return port_calls.port_call_events(_silver(spark, tables_dir), ports(spark, tables_dir))
+
+
+def port_to_port_voyages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the port calls, then the voyages between them."""
+    silver = _stored_silver(spark, tables_dir, *_TRACK, "navigational_status")
+    calls = stored(port_calls.port_call_events(silver, ports(spark, tables_dir)), "port-calls")
+    return port_calls.port_to_port_voyages(silver, calls)
+
+
+def destination_port_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return port_calls.destination_port_matching(_silver(spark, tables_dir), ports(spark, tables_dir))
+
+
+def eta_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find port calls and named ports, then follow each voyage's stated ETA and destination."""
+    silver = _stored_silver(spark, tables_dir, *_TRACK, "navigational_status", "destination", "eta_ts")
+    harbours = ports(spark, tables_dir)
+    calls = stored(port_calls.port_call_events(silver, harbours), "port-calls")
+    named = stored(port_calls.destination_port_matching(silver, harbours), "named-ports")
+    return port_calls.eta_revision_history(silver, calls, named)

@@ -49,27 +49,51 @@ def with_previous(
     return out.drop(_BUCKET, "_seq_first", "_seq_prev")
 
 
-def running_count(
-    df: DataFrame,
-    entity_cols: Sequence[str],
-    order_by: str,
-    flag: str,
-    bucket: Column,
-    name: str,
+def running_totals(
+    df: DataFrame, entity_cols: Sequence[str], order_by: Sequence[str], totals: dict[str, Column], bucket: Column
 ) -> DataFrame:
-    """Append ``name``: the number of true ``flag`` rows of the entity with ``order_by`` at most this row's.
+    """Append, for each entry of ``totals``, the sum of its integer column over the entity's rows up to this one.
 
-    Peers (equal ``order_by``) count together. ``bucket`` must not decrease with ``order_by``.
+    Rows with equal ``order_by`` count together. ``bucket`` must not decrease along that order.
     """
-    b = df.withColumn(_BUCKET, bucket).withColumn("_seq_flag", F.col(flag).cast("long"))
-    upto = Window.partitionBy(*entity_cols, _BUCKET).orderBy(order_by).rangeBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_seq_local", F.sum("_seq_flag").over(upto))
-    totals = b.groupBy(*entity_cols, _BUCKET).agg(F.sum("_seq_flag").alias("_seq_total"))
+    b = df.withColumn(_BUCKET, bucket).withColumns({f"_seq_{n}": c.cast("long") for n, c in totals.items()})
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    upto = Window.partitionBy(*entity_cols, _BUCKET).orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
+    sums = b.groupBy(*entity_cols, _BUCKET).agg(*[F.sum(f"_seq_{n}").alias(f"_seq_{n}") for n in totals])
     before = Window.partitionBy(*entity_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_seq_offset", F.coalesce(F.sum("_seq_total").over(before), F.lit(0))).drop(
-        "_seq_total"
-    )
+    offsets = sums.select(*entity_cols, _BUCKET, *[F.sum(f"_seq_{n}").over(before).alias(f"_seq_before_{n}") for n in totals])
+    b = b.withColumns({f"_seq_{n}": F.sum(f"_seq_{n}").over(upto) for n in totals})
     cond = [b[c].eqNullSafe(offsets[c]) for c in [*entity_cols, _BUCKET]]
-    out = b.join(offsets, cond, "left").select(b["*"], offsets["_seq_offset"])
-    out = out.withColumn(name, F.col("_seq_offset") + F.col("_seq_local"))
-    return out.drop(_BUCKET, "_seq_flag", "_seq_local", "_seq_offset")
+    out = b.join(offsets, cond, "left").select(b["*"], *[offsets[f"_seq_before_{n}"] for n in totals])
+    out = out.withColumns({n: F.coalesce(f"_seq_before_{n}", F.lit(0)) + F.col(f"_seq_{n}") for n in totals})
+    return out.drop(_BUCKET, *[f"_seq_{n}" for n in totals], *[f"_seq_before_{n}" for n in totals])
+
+
+def running_count(
+    df: DataFrame, entity_cols: Sequence[str], order_by: str, flag: str, bucket: Column, name: str
+) -> DataFrame:
+    """Append ``name``: the number of true ``flag`` rows of the entity with ``order_by`` at most this row's."""
+    return running_totals(df, entity_cols, [order_by], {name: F.col(flag)}, bucket)
+
+
+def with_last_known(
+    df: DataFrame, entity_cols: Sequence[str], order_by: Sequence[str], columns: Sequence[str], bucket: Column
+) -> DataFrame:
+    """Fill each NULL in ``columns`` with the entity's last value before the row, if it had any.
+
+    ``order_by`` must be a total order within an entity, and ``bucket`` must not decrease along it.
+    """
+    b = df.withColumn(_BUCKET, bucket)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    place = F.struct(*order_by)
+    last = b.groupBy(*entity_cols, _BUCKET).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_seq_{c}") for c in columns]
+    )
+    before = Window.partitionBy(*entity_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    links = last.select(*entity_cols, _BUCKET, *[F.last(f"_seq_{c}", True).over(before).alias(f"_seq_{c}") for c in columns])
+    upto = Window.partitionBy(*entity_cols, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumns({c: F.last(c, True).over(upto) for c in columns})
+    cond = [b[c].eqNullSafe(links[c]) for c in [*entity_cols, _BUCKET]]
+    out = b.join(links, cond, "left").select(b["*"], *[links[f"_seq_{c}"] for c in columns])
+    out = out.withColumns({c: F.coalesce(c, f"_seq_{c}") for c in columns})
+    return out.drop(_BUCKET, *[f"_seq_{c}" for c in columns])

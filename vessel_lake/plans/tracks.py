@@ -84,6 +84,35 @@ def speed_report_consistency(silver: DataFrame, max_gap_knots: float = 10.0) ->
     return out.where(F.col("gap_knots") > max_gap_knots)
 
 
+def track_resampling(silver: DataFrame, minutes: int = 10, max_silence_minutes: int = 60) -> DataFrame:
+    """Every vessel's position at each whole ``minutes`` of the clock, interpolated between reports.
+
+    Silences longer than ``max_silence_minutes`` are not filled. Of several positions at one time the one with
+    the greatest latitude, then longitude, counts. Longitude goes the shorter way round.
+    """
+    place = F.max(F.struct("latitude", "longitude"))
+    rows = _positions(silver).groupBy("mmsi", "timestamp").agg(place["latitude"].alias("latitude"), place["longitude"].alias("longitude"))
+    steps = with_previous(rows, ["mmsi"], ["timestamp"], ["latitude", "longitude"], _bucket())
+    step, end, begin = minutes * 60_000_000, F.unix_micros("timestamp"), F.unix_micros("prev_timestamp")
+    # The first tick after the previous report, or after a long silence the report's own time at the earliest.
+    after = F.when(end - begin <= max_silence_minutes * 60_000_000, begin + 1).otherwise(end)
+    first = F.ceil(after / F.lit(step)).cast("long") * step
+    last = F.floor(end / F.lit(step)).cast("long") * step
+    ticks = steps.withColumn("_tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step).cast("long")))))
+    part = F.when(F.col("_tick") < end, (F.col("_tick") - begin) / (end - begin))
+    turn = F.col("longitude") - F.col("prev_longitude")
+    turn = F.when(turn > 180, turn - 360).when(turn < -180, turn + 360).otherwise(turn)
+    east = F.col("prev_longitude") + turn * part
+    east = F.when(east > 180, east - 360).when(east < -180, east + 360).otherwise(east)
+    north = F.col("prev_latitude") + (F.col("latitude") - F.col("prev_latitude")) * part
+    return ticks.select(
+        "mmsi",
+        F.timestamp_micros("_tick").alias("instant"),
+        F.when(part.isNull(), F.col("latitude")).otherwise(north).alias("latitude"),
+        F.when(part.isNull(), F.col("longitude")).otherwise(east).alias("longitude"),
+    )
+
+
 def _distinct_times(silver: DataFrame) -> DataFrame:
     return silver.groupBy("mmsi", "timestamp").agg(F.count(F.lit(1)).alias("_rows"))
 
@@ -195,11 +224,11 @@ def vessel_static_history(silver: DataFrame) -> DataFrame:
 
 def vessel_identity_conflicts(silver: DataFrame) -> DataFrame:
     """Radio ids reporting more than one distinct imo, call sign or name."""
-    per = silver.groupBy("mmsi").agg(
-        F.count_distinct("imo").alias("imos"),
-        F.count_distinct("callsign").alias("callsigns"),
-        F.count_distinct("name").alias("names"),
-        F.count(F.lit(1)).alias("rows"),
+    # Most reports repeat their vessel's identity, so they are counted before the distinct values are.
+    identities = silver.groupBy("mmsi", "imo", "callsign", "name").agg(F.count(F.lit(1)).alias("_rows"))
+    per = identities.groupBy("mmsi").agg(
+        *[F.size(F.collect_set(c)).cast("long").alias(f"{c}s") for c in ("imo", "callsign", "name")],
+        F.sum("_rows").alias("rows"),
     )
     return per.where((F.col("imos") > 1) | (F.col("callsigns") > 1) | (F.col("names") > 1))
 
@@ -323,3 +352,19 @@ SELECT mmsi, imo, callsign, name, ship_type, length, width, valid_from,
        lead(valid_from) OVER (PARTITION BY mmsi ORDER BY run) AS valid_to, reports
 FROM runs
 """
+
+TRACK_RESAMPLING_SQL = f"""
+WITH {SILVER_CTE_SQL},
+fixes AS (SELECT mmsi, timestamp, max({{'lat': latitude, 'lon': longitude}}) AS p FROM silver WHERE {_VALID_POS_SQL} GROUP BY 1, 2),
+steps AS (SELECT mmsi, epoch(timestamp) AS t, p, lead(epoch(timestamp)) OVER w AS t2, lead(p) OVER w AS p2
+          FROM fixes WINDOW w AS (PARTITION BY mmsi ORDER BY timestamp)),
+ticks AS (SELECT *, unnest(range(CAST(ceil(t / 600) * 600 AS BIGINT), CAST(CASE WHEN t2 - t <= 3600 THEN t2 ELSE t + 1 END AS BIGINT), 600)) AS tick
+          FROM steps),
+turns AS (SELECT *, CASE WHEN tick > t THEN (tick - t) / (t2 - t) ELSE 0 END AS part, p2.lon - p.lon AS turn FROM ticks),
+placed AS (SELECT mmsi, tick, CASE WHEN part = 0 THEN p.lat ELSE p.lat + (p2.lat - p.lat) * part END AS latitude,
+                  CASE WHEN part = 0 THEN p.lon ELSE p.lon + part * (turn - CASE WHEN turn > 180 THEN 360 WHEN turn < -180 THEN -360 ELSE 0 END) END AS lon
+           FROM turns)
+SELECT mmsi, CAST(make_timestamp(CAST(tick * 1000000 AS BIGINT)) AS TIMESTAMP) AS instant, latitude,
+       lon - CASE WHEN lon > 180 THEN 360 WHEN lon < -180 THEN -360 ELSE 0 END AS longitude
+FROM placed
+"""

@@ -103,13 +103,10 @@ def category_share_trend(silver: DataFrame) -> DataFrame:
     share = daily.withColumn(
         "share", F.col("reports") / F.sum("reports").over(Window.partitionBy("report_date"))
     )
-    prev = share.select(
-        F.date_add("report_date", 1).alias("report_date"), "category", F.col("share").alias("_prev_share")
-    )
-    joined = share.join(prev, ["report_date", "category"], "left")
-    return joined.select(
-        "report_date", "category", "reports", "share", (F.col("share") - F.col("_prev_share")).alias("share_change")
-    )
+    by_date = Window.partitionBy("category").orderBy("report_date")
+    follows = F.lag("report_date").over(by_date) == F.date_sub("report_date", 1)
+    change = F.when(follows, F.col("share") - F.lag("share").over(by_date))
+    return share.select("report_date", "category", "reports", "share", change.alias("share_change"))
 
 
 def top_vessels_by_reports(silver: DataFrame, k: int = 20) -> DataFrame:

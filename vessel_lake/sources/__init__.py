@@ -1,7 +1,7 @@
 """Sources and sinks: delivered tables, delivery files and layer tables."""
 
 from .feed import line_text, read_feed_csv, split_fields, unquote
-from .reports import feed_lines, position_reports, reports_v2, table_path
+from .reports import feed_lines, ports, position_reports, reports_v2, table_path
 from .tables import (
     SchemaMismatchError,
     check_schema,
@@ -9,6 +9,7 @@ from .tables import (
     read_table,
     replace_table,
     schema_differences,
+    stored,
     table_schema,
     write_table,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "export_parquet",
     "feed_lines",
     "line_text",
+    "ports",
     "position_reports",
     "read_feed_csv",
     "read_table",
@@ -26,6 +28,7 @@ __all__ = [
     "reports_v2",
     "schema_differences",
     "split_fields",
+    "stored",
     "table_path",
     "table_schema",
     "unquote",

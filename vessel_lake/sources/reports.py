@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 POSITION_REPORTS = "position_reports"
 REPORTS_V2 = "reports_v2"
 FEED_LINES = "feed_lines"
+PORTS = "ports"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,3 +32,8 @@ def reports_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw delivery files as one row per physical line."""
     return read_input(spark, tables_dir, FEED_LINES)
+
+
+def ports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port reference: ``port_id``, name, country, position and other spellings of the name."""
+    return read_input(spark, tables_dir, PORTS)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ..session import scratch_dir
+
 DEFAULT_FORMAT = "parquet"
 _NO_TABLE = {"PATH_NOT_FOUND", "DELTA_TABLE_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 
@@ -153,6 +155,16 @@ def write_table(
     replace_table(df, path, fmt, partition_by)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder once and read it back.
+
+    Later steps and retries then reuse it, and each reads only the columns it needs.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write a table as a plain Parquet folder, replacing an earlier export."""
     df.write.mode("overwrite").parquet(path)

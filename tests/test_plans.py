@@ -43,3 +43,9 @@ def test_required_filter_reaches_the_scan(spark, sf_small):
 def test_area_filter_reaches_the_scan(spark, sf_small):
     text = plan(jobs.area_time_window_reports(spark, sf_small))
     assert "GreaterThanOrEqual(latitude,55.0)" in text and "LessThanOrEqual(longitude,12.0)" in text
+
+
+@pytest.mark.parametrize("name", ["track_gaps", "trip_segmentation", "vessel_daily_distance", "category_share_trend"])
+def test_the_feed_is_read_once(spark, sf_small, name):
+    text = plan(getattr(jobs, name)(spark, sf_small))
+    assert text.count("position_reports.parquet") <= 1

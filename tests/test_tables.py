@@ -43,7 +43,7 @@ def test_a_stop_while_a_table_is_replaced_loses_nothing(spark, workdir, monkeypa
     rows = spark.range(12).withColumn("part", F.col("id") % 3)
     replace_table(rows, path, **options)
 
-    def stopped(session, staged, place):
+    def stopped(session, staged, place, fmt):
         # The moment after the old files are gone and before the new ones are there.
         spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(place)
         raise KeyboardInterrupt

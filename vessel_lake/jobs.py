@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import fleet, gold, incremental, layers, lines, pipeline, port_calls, quality, tracks, traffic
+from .plans import fleet, gold, gold_store, incremental, layers, lines, pipeline, port_calls, quality, tracks, traffic
 from .session import scratch_dir, use_utc
 from .sources import SchemaMismatchError, ports, position_reports, read_table, reports_v2, stored, write_table
 from .sources import feed_lines as read_feed_lines
@@ -370,3 +370,20 @@ def eta_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = stored(port_calls.port_call_events(silver, harbours), "port-calls")
     named = stored(port_calls.destination_port_matching(silver, harbours), "named-ports")
     return port_calls.eta_revision_history(silver, calls, named)
+
+
+# Refreshes in other forms -------------------------------------------------------------
+
+
+def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep silver and gold current one arrival day at a time; report table sizes after each day."""
+    return gold_store.refresh_daily(_reports(spark, tables_dir), scratch_dir(spark, "gold-store"))
+
+
+def refresh_in_table_format(
+    spark: SparkSession, tables_dir: str, formats: tuple[str, ...] = ("parquet", "orc")
+) -> DataFrame:
+    """Run the full refresh once for each table format and report the tables' sizes."""
+    reports, root = _reports(spark, tables_dir), scratch_dir(spark, "refresh-formats")
+    counts = [(fmt, *count) for fmt in formats for count in pipeline.refresh(spark, reports, f"{root}/{fmt}", fmt=fmt)]
+    return spark.createDataFrame(counts, "table_format string, table_name string, rows bigint")

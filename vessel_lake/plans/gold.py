@@ -71,12 +71,12 @@ def fact_movements(silver: DataFrame, with_keys: bool = False, with_id: bool = T
     gives the same ids. ``with_keys`` appends the vessel, ship type and time keys so every
     dimension is reachable from the fact.
     """
-    base = silver.select(*REPORT_KEY, *[c for c in FACT_MEASURES if c not in REPORT_KEY], *(_keys(silver) if with_keys else []))
-    key_cols = ["vessel_id", "ship_type_id", "date_id"] if with_keys else []
-    if not with_id:
-        return base.select(*FACT_MEASURES, *key_cols)
-    numbered = with_row_number(base, REPORT_KEY, "movement_id")
-    return numbered.select("movement_id", *FACT_MEASURES, *key_cols)
+    extra = ["name", "ship_type"] if with_keys else []
+    rows = silver.select(*dict.fromkeys([*REPORT_KEY, *FACT_MEASURES, *extra]))
+    if with_id:
+        rows = with_row_number(rows, REPORT_KEY, "movement_id")
+    # Keys are hashed last, so that the numbering moves short columns only.
+    return rows.select(*["movement_id"] * with_id, *FACT_MEASURES, *(_keys(rows) if with_keys else []))
 
 
 def snowflake_daily_report(
@@ -196,3 +196,7 @@ UNION ALL SELECT 'dim_vessel', count(*) FROM (SELECT DISTINCT mmsi, imo, callsig
 UNION ALL SELECT 'dim_time', count(DISTINCT timestamp) FROM silver
 UNION ALL SELECT 'fact_ship_movements', count(*) FROM silver
 """
+
+REFRESH_IN_TABLE_FORMAT_SQL = f"""
+SELECT table_format, r.* FROM (VALUES ('parquet'), ('orc')) f(table_format), ({DAILY_FULL_REFRESH_SQL}) r
+"""

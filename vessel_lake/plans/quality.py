@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import categorize, imo_check_digit_ok, normalize_label, parse_eta, parse_report_time, seconds_between
@@ -182,11 +182,17 @@ def gold_referential_integrity(
     out = None
     for key, dim in checks:
         found = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_found", F.lit(True))
-        joined = fact_keys.select(key).join(found, key, "left")
+        # One row per key value is joined, however many movements share it.
+        joined = fact_keys.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(found, key, "left")
+
+        def rows(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+        present = F.col(key).isNotNull()
         stats = joined.agg(
-            F.count(key).alias("fact_rows"),
-            F.count_if(F.col(key).isNotNull() & F.col("_found").isNull()).alias("missing"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
+            rows(present).alias("fact_rows"),
+            rows(present & F.col("_found").isNull()).alias("missing"),
+            rows(~present).alias("null_keys"),
         ).select(F.lit(key).alias("key_name"), "fact_rows", "missing", "null_keys")
         out = stats if out is None else out.unionByName(stats)
     return out

@@ -3,7 +3,9 @@
 from .feed import line_text, read_feed_csv, split_fields, unquote
 from .reports import feed_lines, ports, position_reports, reports_v2, table_path
 from .tables import (
+    DEFAULT_FORMAT,
     SchemaMismatchError,
+    check_format,
     check_schema,
     export_parquet,
     read_table,
@@ -15,7 +17,9 @@ from .tables import (
 )
 
 __all__ = [
+    "DEFAULT_FORMAT",
     "SchemaMismatchError",
+    "check_format",
     "check_schema",
     "export_parquet",
     "feed_lines",

@@ -11,6 +11,8 @@ from pyspark.sql.utils import AnalysisException
 from ..session import scratch_dir
 
 DEFAULT_FORMAT = "parquet"
+# These formats replace a table in one commit; plain files are staged first.
+ATOMIC_FORMATS = {"delta", "iceberg", "hudi"}
 _NO_TABLE = {"PATH_NOT_FOUND", "DELTA_TABLE_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 
 
@@ -31,6 +33,15 @@ class SchemaMismatchError(ValueError):
         super().__init__(f"refusing to overwrite {path}: " + "; ".join(parts))
 
 
+def check_format(spark: SparkSession, fmt: str) -> None:
+    """Raise ValueError if the session cannot store tables as ``fmt``. Nothing is written."""
+    try:
+        spark.read.format(fmt).load("/no-such-table")
+    except Exception as error:
+        if "Failed to find data source" in str(error) or "DATA_SOURCE_NOT_FOUND" in str(error):
+            raise ValueError(f"this session has no table format named {fmt!r}") from error
+
+
 def _files(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it knows it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,27 +67,27 @@ def replace_table(
     finishes that from the staged rows. A format with atomic overwrites needs no staging.
     """
     spark = df.sparkSession
-    if fmt != DEFAULT_FORMAT:
+    if fmt in ATOMIC_FORMATS:
         writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by or [])
         (writer.option("partitionOverwriteMode", "dynamic") if only_given_partitions else writer).save(path)
         return
     kind = "partitions" if only_given_partitions else "all"
     staged = f"{_staging(path)}/{kind}-{'+'.join(partition_by or [])}-{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    _publish(spark, staged, path)
+    df.write.format(fmt).save(staged)
+    _publish(spark, staged, path, fmt)
     system, place = _files(spark, staged)
     system.delete(place, True)
 
 
-def _publish(spark: SparkSession, staged: str, path: str) -> None:
+def _publish(spark: SparkSession, staged: str, path: str, fmt: str) -> None:
     kind, columns, _ = staged.rpartition("/")[2].split("-")
-    writer = spark.read.parquet(staged).write.mode("overwrite")
+    writer = spark.read.format(fmt).load(staged).write.format(fmt).mode("overwrite")
     if columns:
         writer = writer.partitionBy(*columns.split("+"))
-    writer.option("partitionOverwriteMode", "dynamic" if kind == "partitions" else "static").parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if kind == "partitions" else "static").save(path)
 
 
-def finish_replacement(spark: SparkSession, path: str) -> None:
+def finish_replacement(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Apply the staged rows of a replacement that was stopped after they were complete, once."""
     system, place = _files(spark, _staging(path))
     if not system.exists(place):
@@ -85,14 +96,14 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
         staged = f"{_staging(path)}/{entry.getPath().getName()}"
         done = _files(spark, f"{staged}/_APPLIED")[1]
         if system.exists(_files(spark, f"{staged}/_SUCCESS")[1]) and not system.exists(done):
-            _publish(spark, staged, path)
+            _publish(spark, staged, path, fmt)
             system.create(done).close()
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Current contents of a layer table."""
-    if fmt == DEFAULT_FORMAT:
-        finish_replacement(spark, path)
+    if fmt not in ATOMIC_FORMATS:
+        finish_replacement(spark, path, fmt)
     return spark.read.format(fmt).load(path)
 
 

@@ -1,8 +1,8 @@
 """Gold tables kept current from batches of reports, without rebuilding them in full.
 
-After a batch is merged into the silver store, only the report hours it touched are rebuilt. The fact and
-the time dimension are partitioned by hour. The other dimensions are distinct values over a small table of the
-vessel and ship type descriptions of each hour, so a description that silver no longer has goes.
+After a batch is merged into the silver store, only the report dates it touched are rebuilt. The fact and
+the time dimension are partitioned by date. The other dimensions are distinct values over a small table of the
+vessel and ship type descriptions of each date, so a description that silver no longer has goes.
 Every step replaces what it writes, so a repeated or restarted batch leaves the same tables.
 """
 
@@ -21,15 +21,15 @@ from .layers import bronze
 _IDS_PER_HOUR_BITS = 40
 
 
-def _numbered(rows: DataFrame, fact_path: str, hours: list[int]) -> DataFrame:
+def _numbered(rows: DataFrame, fact_path: str, dates: list) -> DataFrame:
     """Append ``movement_id``: the stored one for a known report key, else a new one.
 
     An id is the report's hour since 1970 followed by a 40-bit number within the hour, so new ids need a look at the
-    touched hours only.
+    touched dates only.
     """
     known, used = None, 0
     if table_schema(rows.sparkSession, fact_path) is not None:
-        known = read_table(rows.sparkSession, fact_path).where(F.col(PARTITION).isin(hours)).select(*REPORT_KEY, "movement_id")
+        known = read_table(rows.sparkSession, fact_path).where(F.col(PARTITION).isin(dates)).select(*REPORT_KEY, "movement_id")
         within = F.col("movement_id").bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1))
         used = (known.agg(F.max(within)).first()[0] or 0) + 1
     new = rows
@@ -45,20 +45,20 @@ def _numbered(rows: DataFrame, fact_path: str, hours: list[int]) -> DataFrame:
     return rows.join(known, same).select(rows["*"], known["movement_id"]).unionByName(new)
 
 
-def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, hours: list[int]) -> None:
-    """Bring the five gold tables up to date with the silver store for the report ``hours`` given."""
-    if not hours:
+def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, dates: list) -> None:
+    """Bring the five gold tables up to date with the silver store for the report ``dates`` given."""
+    if not dates:
         return
-    silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(hours))
+    silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(dates))
     by_hour = {"partition_by": [PARTITION], "only_given_partitions": True}
     rows = silver.select(*dict.fromkeys([*REPORT_KEY, *FACT_MEASURES]), PARTITION)
     fact_path = f"{gold_root}/fact_ship_movements"
-    replace_table(_numbered(rows, fact_path, hours).hint("rebalance", F.col(PARTITION)), fact_path, **by_hour)
+    replace_table(_numbered(rows, fact_path, dates), fact_path, **by_hour)
     instants = silver.select("timestamp", PARTITION).distinct()
-    times = gold.dim_time(instants).withColumn(PARTITION, F.substring("date_id", 1, 10).cast("long"))
-    replace_table(times.hint("rebalance", F.col(PARTITION)), f"{gold_root}/dim_time", **by_hour)
+    times = gold.dim_time(instants).withColumn(PARTITION, F.to_date("base_date_time"))
+    replace_table(times, f"{gold_root}/dim_time", **by_hour)
     described = silver.select(*gold.VESSEL_COLUMNS, "ship_type", PARTITION).distinct()
-    replace_table(described.hint("rebalance", F.col(PARTITION)), f"{gold_root}/_descriptions", **by_hour)
+    replace_table(described, f"{gold_root}/_descriptions", **by_hour)
     members = read_table(spark, f"{gold_root}/_descriptions").drop(PARTITION).distinct()
     for build in (gold.dim_ship_type_category, gold.dim_ship_type, gold.dim_vessel):
         replace_table(build(members), f"{gold_root}/{build.__name__}")
@@ -77,8 +77,8 @@ def refresh_daily(reports: DataFrame, root: str) -> DataFrame:
     spark = reports.sparkSession
     sizes = []
     for day in arrival_dates(reports):
-        hours = merge_batch(bronze(arrival_day(reports, day)), f"{root}/silver")
-        merge_gold(spark, f"{root}/silver", f"{root}/gold", hours)
+        dates = merge_batch(bronze(arrival_day(reports, day)), f"{root}/silver")
+        merge_gold(spark, f"{root}/silver", f"{root}/gold", dates)
         for table in GOLD_TABLES:
             rows = read_gold(spark, f"{root}/gold", table)
             sizes.append((day, table, rows.count() if rows is not None else 0))

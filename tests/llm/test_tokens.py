@@ -42,6 +42,19 @@ def test_counts_survive_a_full_state_table(tokenizer_json):
         assert small.count(data, np.array([0, len(data)])).tolist() == [want]
 
 
+def test_state_table_stays_bounded_within_one_long_text(tokenizer_json):
+    import numpy as np
+
+    # Made-up random letters and digits, as in encoded attachments, with one very long piece.
+    rnd = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = "".join(rnd.choices(letters, k=4000)) + "".join(rnd.choices(letters + "0123456789+/", k=20_000))
+    small = tokens.Transducer(tokenizer_json, max_states=200)
+    data = np.frombuffer(text.encode(), np.uint8)
+    assert small.count(data, np.array([0, len(data)])).tolist() == [len(Tokenizer.from_str(tokenizer_json).encode(text).ids)]
+    assert len(small._contexts) <= 200
+
+
 def test_documents_table(spark, sf_small, tokenizer_json):
     texts = pq.read_table(f"{sf_small}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     encoded = Tokenizer.from_str(tokenizer_json).encode_batch([t["text"] or "" for t in texts], add_special_tokens=False)

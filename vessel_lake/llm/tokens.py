@@ -4,7 +4,8 @@ The transducer reads bytes. Each transition carries how much the number of token
 read so far changes, so the tokens of a piece are the sum along its path. This works because the
 encoding of a text's prefix always ends in one definite token, and which token follows depends
 only on the last few bytes and on the tokens that ended there. That context is a state. States
-are built when a text first needs them and kept while there is room.
+are built when a text first needs them and kept while there is room. When the room is used up, even
+in the middle of a text, only the states that its pieces are in at that moment stay.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SHORT_ENDINGS, _LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 _BIAS = 64
 _START = 1 << 40 | _BIAS
-_SLOT_BITS, _SCATTER, _MASK_64 = 21, 0x9E3779B97F4A7C15, (1 << 64) - 1
+_STATE_BITS, _SLOT_BITS, _SCATTER, _MASK_64 = 20, 21, 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 def byte_letters() -> list[str]:
@@ -91,6 +92,8 @@ class Transducer:
     def __init__(self, tokenizer_json: str, max_states: int = MAX_STATES):
         from tokenizers import Tokenizer
 
+        if not 3 <= max_states <= 1 << _STATE_BITS:
+            raise ValueError(f"max_states must be from 3 to {1 << _STATE_BITS}")
         spec = json.loads(tokenizer_json)
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
@@ -115,6 +118,20 @@ class Transducer:
         self._slots = np.full(1 << _SLOT_BITS, -1, np.int64)
         self._filled = 0
 
+    def _has_room(self, new: int) -> bool:
+        """Whether ``new`` more transitions, each to a new state, fit in the tables."""
+        return len(self._contexts) + new <= self._max_states and self._filled + new <= len(self._slots) // 2
+
+    def _keep_only(self, states: np.ndarray) -> np.ndarray:
+        """Empty the tables but for the contexts of ``states``, and return their new numbers."""
+        live, at = np.unique(states, return_inverse=True)
+        contexts = [self._contexts[state] for state in live.tolist()]
+        self._clear()
+        for context in contexts:
+            if self._numbers.setdefault(context, len(self._contexts)) == len(self._contexts):
+                self._contexts.append(context)
+        return np.array([self._numbers[context] for context in contexts], np.int64)[at]
+
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether two tokens can stand side by side in an encoding."""
         known = self._pairs.get(left << 32 | right)
@@ -173,27 +190,39 @@ class Transducer:
         return np.where(found < 0, -1, found & 0xFFFFFFF)
 
     def piece_tokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Number of tokens of each piece of ``data``; all pieces advance one byte at a time together."""
-        if len(self._contexts) > self._max_states or self._filled > len(self._slots) // 2:
-            self._clear()
+        """Number of tokens of each piece of ``data``.
+
+        Pieces advance one byte at a time together, in groups so small that their states and the next
+        ones always fit in the tables.
+        """
         counts = np.zeros(len(starts), np.int64)
         order = np.argsort(starts - ends, kind="stable")
-        at, left = starts[order], (ends - starts)[order]
-        state, total = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-        alive, step = len(order), 0
+        size = min(self._max_states - 1, len(self._slots) // 2) // 2
+        for first in range(0, len(order), size):
+            group = order[first : first + size]
+            counts[group] = self._group_tokens(data, starts[group], (ends - starts)[group])
+        return counts
+
+    def _group_tokens(self, data: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Number of tokens of the pieces that begin at ``at``; their lengths ``left`` descend."""
+        state, total = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        alive, step = len(at), 0
         while alive:
             keys = state[:alive] << 8 | data[at[:alive] + step]
             got = self._transitions(keys)
             if len(new := np.flatnonzero(got < 0)):
-                for key in np.unique(keys[new]).tolist():
+                missing = np.unique(keys[new]).tolist()
+                if not self._has_room(len(missing)):
+                    state[:alive] = self._keep_only(state[:alive])
+                    continue
+                for key in missing:
                     self._extend(key >> 8, key & 255)
                 got[new] = self._transitions(keys[new])
             state[:alive] = got >> 8
             total[:alive] += (got & 255) - _BIAS
             step += 1
             alive = int(np.searchsorted(-left, -step, "left"))
-        counts[order] = total
-        return counts
+        return total
 
     def _segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bounds of the texts cut around special tokens, and which of the segments are such tokens."""

@@ -208,8 +208,24 @@ def test_leaks_with_edits_are_found(spark):
     made += [(100 + i, prose(rnd, 300)) for i in range(30)] + [(200, None), (201, "")]
     found = leaks.find_leaks(spark.createDataFrame(made, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.item_id): r.edits for r in found.collect()}
-    assert set(got) <= set(want) and len(got) >= 0.95 * len(want)
-    assert all(got[k] <= want[k] for k in got) and all(k in got for k in want if want[k] == 0)
+    assert set(got) <= set(want) and set(got) == set(want)
+    assert all(got[k] <= want[k] for k in got)
+
+
+def test_no_leak_is_missed_at_any_length_or_place():
+    # Made-up items with as many spread edits as are allowed, at even and odd places.
+    rnd = random.Random(15)
+    for length in (1, 3, 4, 5, 7, 8, 9, 10, 14, 15, 19, 20, 45):
+        items = [[f"w{rnd.getrandbits(40)}" for _ in range(length)] for _ in range(40)]
+        index = leaks.ItemIndex([" ".join(item) for item in items])
+        edits = length // 5
+        for number, item in enumerate(items):
+            words = list(item)
+            for i in range(edits):
+                words[(i + 1) * length // (edits + 1)] = "changed"
+            text = " ".join([*(f"x{i}" for i in range(number % 7)), *words, "end"]).encode()
+            found = index.search(np.frombuffer(text, np.uint8), np.array([0, len(text)]), letters_table())
+            assert [(leak.item, leak.edits) for leak in found] == [(number, edits)]
 
 
 def test_shared_passages_are_found_and_measured(spark):

@@ -1,9 +1,7 @@
-"""Benchmark items inside documents, also with edits: CGK embedding, bit sampling, exact edit distance.
+"""Benchmark items inside documents, also with edits: exact pieces, word counts, exact edit distance.
 
-The CGK walk reads a text with a pointer. At each step it writes the word under the pointer, and a bit
-drawn from that word and the step says whether the pointer moves on. Two texts at a small edit
-distance fall back into step after each edit, so most steps write the same word. Hashes of a few
-sampled steps then find them as equal keys.
+An item that may have e edits is cut into e + 1 pieces. An edit changes one piece at most, so every
+occurrence holds one piece unchanged, and looking up all pieces at every word of a text misses none.
 """
 
 from __future__ import annotations
@@ -22,11 +20,9 @@ from .tables import stored
 from .texts import blocks, letters_table, mix, range_hashes, word_bounds
 
 SIMILARITY = 0.8
-MIN_WORDS = 8
-WALKS, STEPS, SAMPLES, SAMPLED = 2, 16, 3, 5
-START_EVERY = 2
 ITEM_BYTES = 32_000_000
 _FILTER_BITS = 22
+_SLICE = 1 << 14
 
 
 class Leak(NamedTuple):
@@ -39,31 +35,9 @@ class Leak(NamedTuple):
     end: int
 
 
-def sampled_steps() -> list[list[list[int]]]:
-    """The steps whose words make each key, for every walk; every key has the first step."""
-    draw = np.random.default_rng(11)
-    return [[[0, *sorted(draw.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False).tolist())] for _ in range(SAMPLES)] for _ in range(WALKS)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each walk and sample: a key for every start, and the last word that went into it.
-
-    ``words`` must go on for ``STEPS`` words after the last start.
-    """
-    for number, samples in enumerate(sampled_steps()):
-        own = mix(words ^ np.uint64(0x1234567 * (number + 1)))
-        at = starts.copy()
-        keys = [np.full(len(starts), 1 + number * SAMPLES + i, np.uint64) for i in range(SAMPLES)]
-        last = [starts] * SAMPLES
-        for step in range(STEPS):
-            word = own[at]
-            for i, sample in enumerate(samples):
-                if step in sample:
-                    keys[i] = keys[i] * np.uint64(0x9E3779B97F4A7C15) + word
-                    last[i] = at
-            at = at + ((word >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        for key, end in zip(keys, last):
-            yield mix(key), end
+def allowed_edits(words: int) -> int:
+    """How many words of an item may differ."""
+    return math.floor(words * (1 - SIMILARITY) + 1e-9)
 
 
 def nearest_part(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -89,38 +63,70 @@ def nearest_part(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Sampled keys of all places in the benchmark items."""
+    """The pieces of all benchmark items, and the words of each."""
 
     def __init__(self, texts: list[str]):
         folds = letters_table()
         self.items: list[list[int]] = []
-        found = []
+        pieces, members = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.uint64)]
+        self.lengths: set[int] = set()
         for number, text in enumerate(texts):
             data = folds[np.frombuffer(text.encode(), np.uint8)]
             starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
             words = range_hashes(data, starts, ends)
             self.items.append(words.tolist())
-            if len(words) >= MIN_WORDS:
-                offsets = np.arange(len(words))
-                for keys, last in walk_keys(np.concatenate([words, np.zeros(STEPS, np.uint64)]), offsets):
-                    inside = last < len(words)
-                    found.append(np.stack([keys[inside], np.full(inside.sum(), number, np.uint64), offsets[inside].astype(np.uint64)]))
-        table = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.uint64)
+            if len(words):
+                count = allowed_edits(len(words)) + 1
+                cuts = np.arange(count + 1) * len(words) // count
+                self.lengths.update(np.diff(cuts).tolist())
+                keys = range_hashes(words, cuts[:-1], cuts[1:])
+                pieces.append(np.stack([keys, np.full(count, number, np.uint64), cuts[:-1].astype(np.uint64)]))
+                members.append(self._member_keys(words, np.full(len(words), number, np.uint64)))
+        table = np.concatenate(pieces, axis=1)
+        table = table[:, np.argsort(table[0], kind="stable")]
         self.keys, self.numbers, self.offsets = table[0], table[1].astype(np.int64), table[2].astype(np.int64)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct pairs of an item and the word where it would begin."""
-        starts = np.arange(0, len(words), START_EVERY)
-        pairs = [np.zeros((2, 0), np.int64)]
-        for keys, _ in walk_keys(np.concatenate([words, np.zeros(STEPS, np.uint64)]), starts):
+        own = np.concatenate(members)
+        self._member_shift = np.uint64(64 - max(_FILTER_BITS, len(own).bit_length() + 3))
+        self.members = np.zeros(1 << (64 - int(self._member_shift)), bool)
+        self.members[own >> self._member_shift] = True
+        self.sizes = np.array([len(item) for item in self.items], np.int64)
+        self.allowed = np.array([allowed_edits(len(item)) for item in self.items], np.int64)
+
+    @staticmethod
+    def _member_keys(words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        return mix(words ^ mix(numbers + np.uint64(1)))
+
+    def _places(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Distinct rows of a text, an item, and the words between which the item would be."""
+        found = [np.zeros((4, 0), np.int64)]
+        for length in self.lengths:
+            starts = np.arange(max(0, len(words) - length + 1))
+            keys = range_hashes(words, starts, starts + length)
             some = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
             low, high = np.searchsorted(self.keys, keys[some], "left"), np.searchsorted(self.keys, keys[some], "right")
             count = high - low
             entry = np.repeat(high - np.cumsum(count), count) + np.arange(count.sum())
-            pairs.append(np.stack([self.numbers[entry], np.repeat(starts[some], count) - self.offsets[entry]]))
-        return np.unique(np.concatenate(pairs, axis=1), axis=1)
+            at, item = np.repeat(some, count), self.numbers[entry]
+            text = np.searchsorted(bounds, at, "right") - 1
+            begin = at - self.offsets[entry]
+            first = np.maximum(begin - self.allowed[item], bounds[text])
+            last = np.minimum(begin + self.sizes[item] + self.allowed[item], bounds[text + 1])
+            found.append(np.stack([text, item, first, last]))
+        places = np.concatenate(found, axis=1)
+        likely = [self._enough_words(words, places[:, i : i + _SLICE]) for i in range(0, places.shape[1], _SLICE)]
+        return np.unique(np.concatenate([found[0], *likely], axis=1), axis=1)
+
+    def _enough_words(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The places that hold as many words of their item as an occurrence must."""
+        _, item, first, last = places
+        sizes = last - first
+        edges = np.cumsum(sizes) - sizes
+        at = np.repeat(first - edges, sizes) + np.arange(sizes.sum())
+        keys = self._member_keys(words[at], np.repeat(item, sizes).astype(np.uint64))
+        known = np.add.reduceat(self.members[keys >> self._member_shift], edges, dtype=np.int64)
+        return places[:, known >= self.sizes[item] - self.allowed[item]]
 
     def search(self, data: np.ndarray, offsets: np.ndarray, folds: np.ndarray) -> list[Leak]:
         """The nearest occurrence of every item in each text that is close enough."""
@@ -128,23 +134,16 @@ class ItemIndex:
         starts, ends, bounds = word_bounds(folded, offsets)
         words = range_hashes(folded, starts, ends)
         best: dict[tuple[int, int], Leak] = {}
-        seen: dict[tuple[int, int], int] = {}
-        for number, begin in zip(*self._candidates(words).tolist()) if len(words) and len(self.keys) else ():
+        for text, number, low, high in self._places(words, bounds).T.tolist():
+            known = best.get((text, number))
+            if known is not None and known.edits == 0:
+                continue
             item = self.items[number]
-            allowed = math.floor(len(item) * (1 - SIMILARITY) + 1e-9)
-            text = int(np.searchsorted(bounds, max(begin, 0) + len(item) // 2, "right")) - 1
-            for place in {min(text, len(bounds) - 2), int(np.searchsorted(bounds, max(begin, 0), "right")) - 1}:
-                low = max(begin - allowed, int(bounds[place]))
-                high = min(begin + len(item) + allowed, int(bounds[place + 1]))
-                if high - low < len(item) - allowed or seen.get((place, number), -1) == low:
-                    continue
-                seen[place, number] = low
-                edits, end = nearest_part(item, words[low:high].tolist())
-                known = best.get((place, number))
-                if edits <= allowed and (known is None or edits < known.edits):
-                    length = nearest_part(item[::-1], words[low : low + end][::-1].tolist())[1]
-                    first = int(bounds[place])
-                    best[place, number] = Leak(place, number, edits, low + end - length - first, low + end - first)
+            edits, end = nearest_part(item, words[low:high].tolist())
+            if edits <= self.allowed[number] and (known is None or edits < known.edits):
+                length = nearest_part(item[::-1], words[low : low + end][::-1].tolist())[1]
+                first = int(bounds[text])
+                best[text, number] = Leak(text, number, edits, low + end - length - first, low + end - first)
         return list(best.values())
 
 
@@ -163,9 +162,9 @@ def find_leaks(
     """Every benchmark item that a document holds with at most a fifth of its words edited.
 
     Returns ``key``, ``item_key``, ``edits`` and the words ``start_word`` to ``end_word`` of the nearest occurrence.
-    Case and punctuation don't count. Items of fewer than eight words, and nulls, are too short to tell
-    a leak from chance and are not searched for. Items with the same text are all reported. Texts are read
-    whole, once per 32 MB of items, and are never shuffled.
+    No such item is missed, whatever its length; one of fewer than five words must occur unchanged. Case and
+    punctuation don't count. Items without words are in no text. Items with the same text are all reported.
+    Texts are read whole, once per 32 MB of items, and are never shuffled.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = None

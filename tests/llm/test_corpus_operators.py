@@ -241,6 +241,18 @@ def test_shared_passages_are_found_and_measured(spark):
     assert made[2][1].encode()[exact_copy.start_byte : exact_copy.end_byte].decode() == " ".join(passage)
 
 
+def test_passage_is_found_though_earlier_texts_hold_its_halves(spark):
+    rnd = random.Random(21)
+    fresh = lambda n: [f"w{rnd.getrandbits(40)}" for _ in range(n)]
+    made = []
+    for group in range(0, 1000, 100):
+        passage = fresh(60)
+        texts = {10: passage[:30], 11: passage[30:], 20: passage, 30: passage}
+        made += [(group + i, " ".join(fresh(40) + part + fresh(40))) for i, part in texts.items()]
+    rows = passages.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_doc_id, r.words) for r in rows) == [(g + 30, g + 20, 60) for g in range(0, 1000, 100)]
+
+
 def test_blocked_aliases_and_explicit_allow(spark):
     # Made-up pages linked by canonical links and a redirect.
     pages = spark.createDataFrame(

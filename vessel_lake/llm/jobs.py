@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, languages, leaks, mixing, passages, simhash, tokens, toxicity, urls
+from . import exact, languages, leaks, lexical, mixing, neighbours, passages, simhash, tokens, toxicity, urls
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.7
 SHINGLE_WORDS, HASH_DISTANCE = 4, 4
+BEST_DOCUMENTS, NEAREST_VECTORS = 50, 10
 URL_POLICY = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -95,3 +96,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share with earlier ones."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where its text or topic turns up."""
+    index = lexical.build_index(_table(spark, tables_dir, "documents"))
+    return lexical.search(index, _table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, to judge how an embedding places its neighbours."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), NEAREST_VECTORS)

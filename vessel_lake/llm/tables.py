@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
@@ -25,3 +27,9 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``docs`` less the rows whose ``key`` is in ``dropped``. Texts stay in place if ``dropped`` is small."""
     return docs.join(broadcast_if_small(stored(dropped.select(key), "dropped")), key, "left_anti").select(docs.columns)
+
+
+def first_rows(rows: DataFrame, by: str, order: Sequence[str | Column], most: int) -> DataFrame:
+    """The first ``most`` rows of each group with their ``rank`` from 1; larger groups are cut before they are shuffled."""
+    window = Window.partitionBy(by).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= most)

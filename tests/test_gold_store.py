@@ -34,10 +34,10 @@ def test_batches_equal_a_full_rebuild(spark, workdir):
     assert len(ids) == 3
 
 
-def test_a_small_batch_leaves_other_dates_alone(spark, workdir):
+def test_a_small_batch_leaves_other_hours_alone(spark, workdir):
     path = f"{workdir}/silver"
-    merge_batch(layers.bronze(reports(spark, [report(), report(timestamp="06/03/2026 09:00:00")])), path)
+    merge_batch(layers.bronze(reports(spark, [report(), report(timestamp="05/03/2026 09:00:00")])), path)
     before = {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
     merge_batch(layers.bronze(reports(spark, [report(mmsi=5)])), path)
     after = {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
-    assert {f for f in before if "report_date=2026-03-06" in f} <= after and before != after
+    assert len(before) == 2 and len(before & after) == 1

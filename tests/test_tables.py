@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,26 +38,77 @@ def test_empty_batch_keeps_full_schema(spark, workdir):
     assert read_table(spark, path).columns == ["id", "x"]
 
 
-@pytest.mark.parametrize("by_partition", [False, True])
-def test_a_stop_while_a_table_is_replaced_loses_nothing(spark, workdir, monkeypatch, by_partition):
+WHOLE = {"partition_by": ["part"]}
+PARTS = {**WHOLE, "only_given_partitions": True}
+
+
+def numbered(spark, first: int, last: int, part: int | None = None):
+    return spark.range(first, last).withColumn("part", F.lit(part).cast("long") if part is not None else F.col("id") % 3)
+
+
+def ids(spark, path: str) -> list[int]:
+    return sorted(r.id for r in read_table(spark, path).collect())
+
+
+@pytest.mark.parametrize("options", [WHOLE, PARTS])
+@pytest.mark.parametrize("stop_at", range(1, 6))
+def test_a_stop_while_a_table_is_replaced_loses_nothing(spark, workdir, monkeypatch, options, stop_at):
     path = f"{workdir}/t"
-    options = {"partition_by": ["part"], "only_given_partitions": True} if by_partition else {}
-    rows = spark.range(12).withColumn("part", F.col("id") % 3)
-    replace_table(rows, path, **options)
+    replace_table(numbered(spark, 0, 12), path, **options)
+    replace_table(numbered(spark, 0, 12), path, **options)
+    rename, left = tables._rename, [stop_at]
 
-    def stopped(session, staged, place, fmt):
-        # The moment after the old files are gone and before the new ones are there.
-        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(place)
-        raise KeyboardInterrupt
+    def stopping(session, source, target):
+        left[0] -= 1
+        if not left[0]:
+            raise KeyboardInterrupt
+        rename(session, source, target)
 
+    changed = numbered(spark, 0, 12).unionByName(numbered(spark, 50, 53, 1)).where("part < 2")
+    want = [i for i in range(12) if i % 3 < 2 or options == PARTS] + [50, 51, 52]
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "_publish", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            replace_table(rows.unionByName(spark.range(50, 53).withColumn("part", F.lit(1).cast("long"))), path, **options)
-    want = [*range(12), 50, 51, 52]
-    assert sorted(r.id for r in read_table(spark, path).collect()) == want
-    replace_table(read_table(spark, path).where("id < 50"), path)
-    assert sorted(r.id for r in read_table(spark, path).collect()) == want[:12]
+        patch.setattr(tables, "_rename", stopping)
+        try:
+            replace_table(changed, path, **options)
+        except KeyboardInterrupt:
+            want = list(range(12)) if stop_at == 1 else want
+    assert ids(spark, path) == want == ids(spark, path)
+    # Later batches win over the stopped one, whether or not anybody has read the table in between.
+    replace_table(numbered(spark, 70, 72, 1), path, **PARTS)
+    replace_table(numbered(spark, 80, 82, 1), path, **PARTS)
+    assert ids(spark, path) == [i for i in want if i < 12 and i % 3 != 1] + [80, 81]
+
+
+@pytest.mark.parametrize("options", [WHOLE, PARTS])
+def test_readers_see_whole_tables_during_a_replacement_and_write_nothing(spark, workdir, monkeypatch, options):
+    path = f"{workdir}/t"
+    replace_table(numbered(spark, 0, 12), path, **options)
+    rename, seen = tables._rename, []
+
+    def watched(session, source, target):
+        before = sorted(os.walk(workdir))
+        seen.append(ids(spark, path))
+        assert sorted(os.walk(workdir)) == before
+        rename(session, source, target)
+
+    monkeypatch.setattr(tables, "_rename", watched)
+    replace_table(numbered(spark, 20, 32), path, **options)
+    assert seen[0] == list(range(12)) and len(seen) > 2
+    assert all(rows == list(range(20, 32)) for rows in [*seen[1:], ids(spark, path)])
+
+
+def test_rows_are_written_once(spark, workdir):
+    path = f"{workdir}/t"
+    written = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            written.add(batch.num_rows)
+            yield batch
+
+    replace_table(spark.range(100).mapInArrow(count, "id long"), path)
+    files = {r[0].rsplit("/", 1)[1] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
+    assert written.value == 100 and files <= set(os.listdir(path))
 
 
 def test_only_a_missing_path_counts_as_no_table(spark, workdir):

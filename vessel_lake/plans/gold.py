@@ -88,25 +88,24 @@ def snowflake_daily_report(
 ) -> DataFrame:
     """Reports, distinct vessels and mean speed per UTC date and ship type category.
 
-    The fact is first reduced to one row per (second, ship type, vessel) with partial sums,
-    then read through the dimensions. A vessel with several descriptions counts once, and
+    Each report gets its date from the time dimension, and reports are then counted for each date, ship type and vessel,
+    so the other dimensions meet a few rows for each vessel and day. A vessel with several descriptions counts once, and
     a NULL ship type counts as the default category.
     """
-    reduced = fact_keys.groupBy("date_id", "ship_type_id", "vessel_id").agg(
-        F.count(F.lit(1)).alias("_reports"),
-        F.sum("sog").alias("_sog_sum"),
-        F.count("sog").alias("_sog_n"),
+    reduced = (
+        fact_keys.join(times.select("date_id", F.to_date("date").alias("report_date")), "date_id", "left")
+        .groupBy("report_date", "ship_type_id", "vessel_id")
+        .agg(F.count(F.lit(1)).alias("_reports"), F.sum("sog").alias("_sog_sum"), F.count("sog").alias("_sog_n"))
     )
     one_vessel = vessels.select("vessel_id").distinct()
     # Category rows are bounded by the fixed code list.
     joined = (
-        reduced.join(times.select("date_id", "date"), "date_id", "left")
-        .join(types.select("ship_type_id", "ship_type_category_id"), "ship_type_id", "left")
+        reduced.join(types.select("ship_type_id", "ship_type_category_id"), "ship_type_id", "left")
         .join(F.broadcast(categories), "ship_type_category_id", "left")
         .join(one_vessel.withColumnRenamed("vessel_id", "_dim_vessel_id"), F.col("vessel_id") == F.col("_dim_vessel_id"), "left")
     )
     per_vessel = joined.groupBy(
-        F.to_date("date").alias("report_date"),
+        "report_date",
         F.coalesce("ship_type_category", F.lit(DEFAULT_CATEGORY)).alias("ship_type_category"),
         F.col("_dim_vessel_id"),
     ).agg(F.sum("_reports").alias("_reports"), F.sum("_sog_sum").alias("_sog_sum"), F.sum("_sog_n").alias("_sog_n"))

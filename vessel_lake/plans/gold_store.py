@@ -1,8 +1,8 @@
 """Gold tables kept current from batches of reports, without rebuilding them in full.
 
-After a batch is merged into the silver store, only the report dates it touched are rebuilt. The fact and
-the time dimension are partitioned by date. The other dimensions are distinct values over a small table of the
-vessel and ship type descriptions of each date, so a description that silver no longer has goes.
+After a batch is merged into the silver store, only the report hours it touched are rebuilt. The fact and
+the time dimension are partitioned by hour. The other dimensions are distinct values over a small table of the
+vessel and ship type descriptions of each hour, so a description that silver no longer has goes.
 Every step replaces what it writes, so a repeated or restarted batch leaves the same tables.
 """
 
@@ -13,30 +13,31 @@ from pyspark.sql import functions as F
 
 from ..operators import with_row_number
 from ..schemas import FACT_MEASURES, GOLD_TABLES, REPORT_KEY
-from ..sources import read_table, replace_table, table_schema
+from ..sources import existing_table, finish_replacement, read_table, replace_table
 from . import gold
-from .incremental import PARTITION, arrival_dates, arrival_day, merge_batch
+from .incremental import PARTITION, arrival_dates, arrival_day, merge_batch, replace_hours, report_hour
 from .layers import bronze
 
 _IDS_PER_HOUR_BITS = 40
 
 
-def _numbered(rows: DataFrame, fact_path: str, dates: list) -> DataFrame:
+def _numbered(rows: DataFrame, fact_path: str, hours: list) -> DataFrame:
     """Append ``movement_id``: the stored one for a known report key, else a new one.
 
     An id is the report's hour since 1970 followed by a 40-bit number within the hour, so new ids need a look at the
-    touched dates only.
+    touched hours only.
     """
     known, used = None, 0
-    if table_schema(rows.sparkSession, fact_path) is not None:
-        known = read_table(rows.sparkSession, fact_path).where(F.col(PARTITION).isin(dates)).select(*REPORT_KEY, "movement_id")
+    stored = existing_table(rows.sparkSession, fact_path)
+    if stored is not None:
+        known = stored.where(F.col(PARTITION).isin(hours)).select(*REPORT_KEY, "movement_id")
         within = F.col("movement_id").bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1))
         used = (known.agg(F.max(within)).first()[0] or 0) + 1
     new = rows
     if known is not None:
         same = [rows[c].eqNullSafe(known[c]) for c in REPORT_KEY]
         new = rows.join(known, same, "left_anti")
-    hour = F.floor(F.unix_seconds("timestamp") / 3600).cast("long")
+    hour = report_hour("timestamp").cast("long")
     new = with_row_number(new, REPORT_KEY, "_new").withColumn(
         "movement_id", F.shiftleft(hour, _IDS_PER_HOUR_BITS) + F.col("_new") + F.lit(used)
     ).drop("_new")
@@ -45,20 +46,20 @@ def _numbered(rows: DataFrame, fact_path: str, dates: list) -> DataFrame:
     return rows.join(known, same).select(rows["*"], known["movement_id"]).unionByName(new)
 
 
-def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, dates: list) -> None:
-    """Bring the five gold tables up to date with the silver store for the report ``dates`` given."""
-    if not dates:
+def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, hours: list) -> None:
+    """Bring the five gold tables up to date with the silver store for the report ``hours`` given."""
+    if not hours:
         return
-    silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(dates))
-    by_hour = {"partition_by": [PARTITION], "only_given_partitions": True}
+    silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(hours))
     rows = silver.select(*dict.fromkeys([*REPORT_KEY, *FACT_MEASURES]), PARTITION)
     fact_path = f"{gold_root}/fact_ship_movements"
-    replace_table(_numbered(rows, fact_path, dates), fact_path, **by_hour)
+    finish_replacement(spark, fact_path)
+    replace_hours(_numbered(rows, fact_path, hours), fact_path)
     instants = silver.select("timestamp", PARTITION).distinct()
-    times = gold.dim_time(instants).withColumn(PARTITION, F.to_date("base_date_time"))
-    replace_table(times, f"{gold_root}/dim_time", **by_hour)
+    times = gold.dim_time(instants).withColumn(PARTITION, report_hour("base_date_time"))
+    replace_hours(times, f"{gold_root}/dim_time")
     described = silver.select(*gold.VESSEL_COLUMNS, "ship_type", PARTITION).distinct()
-    replace_table(described, f"{gold_root}/_descriptions", **by_hour)
+    replace_hours(described, f"{gold_root}/_descriptions")
     members = read_table(spark, f"{gold_root}/_descriptions").drop(PARTITION).distinct()
     for build in (gold.dim_ship_type_category, gold.dim_ship_type, gold.dim_vessel):
         replace_table(build(members), f"{gold_root}/{build.__name__}")
@@ -66,9 +67,9 @@ def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, dates: lis
 
 def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame | None:
     """A gold table as a full rebuild would hold it, or None before the first batch."""
-    if table_schema(spark, f"{gold_root}/{table}") is None:
+    stored = existing_table(spark, f"{gold_root}/{table}")
+    if stored is None:
         return None
-    stored = read_table(spark, f"{gold_root}/{table}")
     return stored.select("movement_id", *FACT_MEASURES) if table == "fact_ship_movements" else stored.drop(PARTITION)
 
 
@@ -77,8 +78,8 @@ def refresh_daily(reports: DataFrame, root: str) -> DataFrame:
     spark = reports.sparkSession
     sizes = []
     for day in arrival_dates(reports):
-        dates = merge_batch(bronze(arrival_day(reports, day)), f"{root}/silver")
-        merge_gold(spark, f"{root}/silver", f"{root}/gold", dates)
+        hours = merge_batch(bronze(arrival_day(reports, day)), f"{root}/silver")
+        merge_gold(spark, f"{root}/silver", f"{root}/gold", hours)
         for table in GOLD_TABLES:
             rows = read_gold(spark, f"{root}/gold", table)
             sizes.append((day, table, rows.count() if rows is not None else 0))

@@ -1,8 +1,8 @@
 """Silver maintained incrementally: batches of reports merged by report key.
 
-The silver store is partitioned by report date. A batch touches only the dates its reports
-name (a few, since reports arrive within about two days), so a merge reads and rewrites
-only those partitions with a dynamic partition overwrite; all other dates are left alone.
+The silver store is partitioned by report hour. A batch touches only the hours its reports
+name (few, since reports arrive within about two days), so a merge reads and rewrites
+only those partitions; the files of all other hours are left alone.
 
 Which duplicate survives is decided on bronze values, but silver holds normalized labels,
 so the store also keeps each survivor's raw labels. Merging is the survivor rule over the
@@ -11,25 +11,35 @@ stored survivor and the new rows, which is idempotent: a replayed batch changes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import normalize_label, parse_eta
 from ..schemas import LABEL_COLUMNS, REPORT_COLUMNS, SILVER_COLUMNS
 from ..session import use_utc
-from ..sources import read_table, replace_table, table_schema
+from ..sources import existing_table, finish_replacement, read_table, replace_table
 from .layers import bronze, dedup_reports, require
 
-PARTITION = "report_date"
+PARTITION = "report_hour"
 RAW_PREFIX = "_raw_"
 
 
+def report_hour(time: Column | str) -> Column:
+    """Hours since 1970 of a report time: the partition that the report is stored in."""
+    return F.floor(F.unix_seconds(time) / 3600).cast("int")
+
+
+def replace_hours(rows: DataFrame, path: str) -> None:
+    """Replace the hours that ``rows`` name, with one file for each hour unless it is large."""
+    replace_table(rows.hint("rebalance", PARTITION), path, partition_by=[PARTITION], only_given_partitions=True)
+
+
 def _store_form(survivors: DataFrame) -> DataFrame:
-    """Bronze-form survivors to stored silver: silver columns, raw labels, report date."""
+    """Bronze-form survivors to stored silver: silver columns, raw labels, report hour."""
     normalized = [normalize_label(F.col(c)).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     raw = [F.col(c).alias(RAW_PREFIX + c) for c in LABEL_COLUMNS]
     return survivors.select(
-        *normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, F.to_date("timestamp").alias(PARTITION)
+        *normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, report_hour("timestamp").alias(PARTITION)
     )
 
 
@@ -39,21 +49,21 @@ def _bronze_form(stored: DataFrame) -> DataFrame:
 
 
 def merge_batch(batch_bronze: DataFrame, store_path: str) -> list:
-    """Merge one batch of bronze rows into the silver store; return the report dates touched."""
+    """Merge one batch of bronze rows into the silver store; return the report hours touched."""
     spark = batch_bronze.sparkSession
     use_utc(spark)
     fresh = require(batch_bronze).select(*REPORT_COLUMNS)
-    # The dates a batch touches are few: reports arrive within days of their time.
-    dates = [r[0] for r in fresh.select(F.to_date("timestamp")).distinct().collect()]
-    if not dates:
+    # The hours a batch touches are few: reports arrive within days of their time.
+    hours = [r[0] for r in fresh.select(report_hour("timestamp")).distinct().collect()]
+    if not hours:
         return []
+    finish_replacement(spark, store_path)
     candidates = fresh
-    if table_schema(spark, store_path) is not None:
-        current = read_table(spark, store_path).where(F.col(PARTITION).isin(dates))
-        candidates = candidates.unionByName(_bronze_form(current))
-    merged = _store_form(dedup_reports(candidates))
-    replace_table(merged, store_path, partition_by=[PARTITION], only_given_partitions=True)
-    return dates
+    current = existing_table(spark, store_path)
+    if current is not None:
+        candidates = candidates.unionByName(_bronze_form(current.where(F.col(PARTITION).isin(hours))))
+    replace_hours(_store_form(dedup_reports(candidates)), store_path)
+    return hours
 
 
 def read_silver_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -7,7 +7,9 @@ from .tables import (
     SchemaMismatchError,
     check_format,
     check_schema,
+    existing_table,
     export_parquet,
+    finish_replacement,
     read_table,
     replace_table,
     schema_differences,
@@ -21,8 +23,10 @@ __all__ = [
     "SchemaMismatchError",
     "check_format",
     "check_schema",
+    "existing_table",
     "export_parquet",
     "feed_lines",
+    "finish_replacement",
     "line_text",
     "ports",
     "position_reports",

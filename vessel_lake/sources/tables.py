@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..session import scratch_dir
 
 DEFAULT_FORMAT = "parquet"
-# These formats replace a table in one commit; plain files are staged first.
+# These formats replace a table in one commit; folders of plain files are renamed.
 ATOMIC_FORMATS = {"delta", "iceberg", "hudi"}
 _NO_TABLE = {"PATH_NOT_FOUND", "DELTA_TABLE_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"}
 
@@ -48,9 +47,33 @@ def _files(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
-def _staging(path: str) -> str:
+def _beside(path: str, role: str) -> str:
     folder, _, name = path.rstrip("/").rpartition("/")
-    return f"{folder}/_staging_{name}"
+    return f"{folder}/_{role}_{name}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    system, place = _files(spark, path)
+    return system.exists(place)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, place = _files(spark, source)
+    goal = _files(spark, target)[1]
+    system.mkdirs(goal.getParent())
+    if not system.rename(place, goal):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _partitions(spark: SparkSession, folder: str) -> list[str]:
+    """Relative paths of the innermost ``column=value`` folders under ``folder``."""
+    found, level = [], 1
+    while True:
+        system, places = _files(spark, folder + "/*=*" * level)
+        deeper = ["/".join(entry.getPath().toString().split("/")[-level:]) for entry in system.globStatus(places) or ()]
+        if not deeper:
+            return found
+        found, level = deeper, level + 1
 
 
 def replace_table(
@@ -62,61 +85,78 @@ def replace_table(
 ) -> None:
     """Replace a table, or only the partitions that ``df`` has rows for, so that a stop loses nothing.
 
-    The rows are first written in full to a staging folder beside the table, so ``df`` may read the table
-    itself. If the job stops while the table is replaced, the next read or write of the table
-    finishes that from the staged rows. A format with atomic overwrites needs no staging.
+    Rows are written once, to a folder beside the table, so ``df`` may read the table itself. When all are there, folders are
+    renamed into place. From then on ``read_table`` returns the new rows, even if the job stops half-way; the next
+    replacement finishes that one first. What was replaced stays beside the table until the next replacement.
+
+    A job that reads the table to compute ``df`` calls ``finish_replacement`` before it does so. Where renaming
+    copies files, as in object stores, use a format with atomic overwrites, such as ``delta``.
     """
     spark = df.sparkSession
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by or [])
     if fmt in ATOMIC_FORMATS:
-        writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by or [])
         (writer.option("partitionOverwriteMode", "dynamic") if only_given_partitions else writer).save(path)
         return
-    kind = "partitions" if only_given_partitions else "all"
-    staged = f"{_staging(path)}/{kind}-{'+'.join(partition_by or [])}-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(staged)
-    _publish(spark, staged, path, fmt)
-    system, place = _files(spark, staged)
-    system.delete(place, True)
-
-
-def _publish(spark: SparkSession, staged: str, path: str, fmt: str) -> None:
-    kind, columns, _ = staged.rpartition("/")[2].split("-")
-    writer = spark.read.format(fmt).load(staged).write.format(fmt).mode("overwrite")
-    if columns:
-        writer = writer.partitionBy(*columns.split("+"))
-    writer.option("partitionOverwriteMode", "dynamic" if kind == "partitions" else "static").save(path)
-
-
-def finish_replacement(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Apply the staged rows of a replacement that was stopped after they were complete, once."""
-    system, place = _files(spark, _staging(path))
-    if not system.exists(place):
-        return
-    for entry in system.listStatus(place):
-        staged = f"{_staging(path)}/{entry.getPath().getName()}"
-        done = _files(spark, f"{staged}/_APPLIED")[1]
-        if system.exists(_files(spark, f"{staged}/_SUCCESS")[1]) and not system.exists(done):
-            _publish(spark, staged, path, fmt)
-            system.create(done).close()
+    finish_replacement(spark, path)
+    spare = _beside(path, "spare")
+    writer.option("partitionOverwriteMode", "static").save(spare)
+    _rename(spark, spare, _beside(path, "parts" if only_given_partitions else "whole"))
+    finish_replacement(spark, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the rows of a stopped replacement in place, if there is one. Only a table's writer may call this."""
+    whole, parts, old, spare = (_beside(path, role) for role in ("whole", "parts", "old", "spare"))
+    if _exists(spark, whole):
+        if _exists(spark, path):
+            _rename(spark, path, old)
+        _rename(spark, whole, path)
+    if _exists(spark, old):
+        _rename(spark, old, spare)
+    if _exists(spark, parts):
+        for part in _partitions(spark, parts):
+            if _exists(spark, f"{path}/{part}"):
+                _rename(spark, f"{path}/{part}", f"{parts}/_old/{part}")
+            _rename(spark, f"{parts}/{part}", f"{path}/{part}")
+        _rename(spark, parts, spare)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Current contents of a layer table."""
-    if fmt not in ATOMIC_FORMATS:
-        finish_replacement(spark, path, fmt)
-    return spark.read.format(fmt).load(path)
-
-
-def table_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> T.StructType | None:
-    """Schema of the table at ``path``, or None when there is no table there yet."""
+    """Current contents of a layer table. Nothing is written, also where a replacement was stopped half-way."""
+    load = spark.read.format(fmt).load
+    if fmt in ATOMIC_FORMATS:
+        return load(path)
+    whole, parts = _beside(path, "whole"), _beside(path, "parts")
+    if _exists(spark, whole):
+        return load(whole)
+    waiting = _partitions(spark, parts) if _exists(spark, parts) else []
+    if not waiting:
+        return load(path)
+    new = load(parts)
+    if not (_exists(spark, path) and _partitions(spark, path)):
+        return new
+    current, columns = load(path), [level.partition("=")[0] for level in waiting[0].split("/")]
+    replaced = new.select(*[F.col(c).alias(f"_new_{c}") for c in columns]).distinct()
+    same = [current[c].eqNullSafe(replaced[f"_new_{c}"]) for c in columns]
+    return current.join(replaced, same, "left_anti").unionByName(new)
+
+
+def existing_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+    """The table at ``path``, or None when there is no table there yet."""
     try:
-        return read_table(spark, path, fmt).schema
+        return read_table(spark, path, fmt)
     except AnalysisException as error:
         if error.getCondition() in _NO_TABLE:
             return None
         raise
 
 
+def table_schema(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> T.StructType | None:
+    """Schema of the table at ``path``, or None when there is no table there yet."""
+    table = existing_table(spark, path, fmt)
+    return None if table is None else table.schema
+
+
 def schema_differences(old: T.StructType, new: T.StructType) -> tuple[list[str], list[str], list[str], bool]:
     """Added, removed and retyped column names, and whether the order differs; nullability ignored."""
     old_types = {f.name: f.dataType for f in old.fields}

@@ -20,7 +20,7 @@ from ..functions import categorize, parse_report_time
 from ..plans import incremental, layers
 from ..schemas import RAW_SCHEMA
 from ..session import use_utc
-from ..sources import read_feed_csv, read_table, replace_table, table_schema
+from ..sources import finish_replacement, read_feed_csv, read_table, replace_table, table_schema
 
 # The delivered feed: the 26 declared fields, then the arrival time.
 FEED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("received_at", T.TimestampType(), True)])
@@ -125,8 +125,8 @@ def start_latest_position(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = layers.require(layers.bronze(batch)).cache()
-        dates = incremental.merge_batch(fresh, silver_path)
-        if not dates:
+        hours = incremental.merge_batch(fresh, silver_path)
+        if not hours:
             fresh.unpersist()
             return
         key = F.struct("timestamp", "latitude", "longitude")
@@ -134,10 +134,11 @@ def start_latest_position(
             "mmsi", F.col("_k.timestamp").alias("timestamp"), F.col("_k.latitude").alias("latitude"),
             F.col("_k.longitude").alias("longitude"),
         )
-        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(dates))
+        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(hours))
         cond = [best[c].eqNullSafe(silver[c]) for c in ["mmsi", "timestamp", "latitude", "longitude"]]
         candidates = best.join(silver, cond).select(*[silver[c] for c in LATEST_COLUMNS])
         candidates = candidates.withColumn("_fresh", F.lit(1))
+        finish_replacement(spark, latest_path)
         if table_schema(spark, latest_path) is not None:
             current = read_table(spark, latest_path).select(*LATEST_COLUMNS).withColumn("_fresh", F.lit(0))
             candidates = candidates.unionByName(current)
@@ -159,24 +160,24 @@ def start_hourly_category_counts(
 ) -> StreamingQuery:
     """Maintain report and vessel counts per report hour and ship type category.
 
-    Each micro-batch is merged into silver, then the counts of every report date the batch
-    touched are recomputed from silver and replace those dates only, so late rows of any
+    Each micro-batch is merged into silver, then the counts of every report hour the batch
+    touched are recomputed from silver and replace those hours only, so late rows of any
     age update their hour and repeated receptions count once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dates = incremental.merge_batch(layers.bronze(batch), silver_path)
-        if not dates:
+        hours = incremental.merge_batch(layers.bronze(batch), silver_path)
+        if not hours:
             return
-        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(dates))
+        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(hours))
         per_vessel = silver.groupBy(
             incremental.PARTITION, F.date_trunc("hour", "timestamp").alias("hour"), categorize(F.col("ship_type")).alias("category"), "mmsi"
         ).agg(F.count(F.lit(1)).alias("_n"))
         counts = per_vessel.groupBy(incremental.PARTITION, "hour", "category").agg(
             F.sum("_n").cast("long").alias("reports"), F.count("mmsi").alias("vessels")
         ).select("hour", "category", "reports", "vessels", incremental.PARTITION)
-        replace_table(counts, counts_path, partition_by=[incremental.PARTITION], only_given_partitions=True)
+        incremental.replace_hours(counts, counts_path)
 
     return _foreach_batch(stream, handle, checkpoint, trigger)
 

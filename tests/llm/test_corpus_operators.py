@@ -292,3 +292,12 @@ def test_blocks_hold_whole_texts():
     found = [b.data[b.offsets[i] : b.offsets[i + 1]].tobytes().decode() for b in blocks(pa.array(texts), 10) for i in range(b.last - b.first)]
     assert found == [t or "" for t in texts]
     assert letters_table()[ord("Q")] == ord("q") and letters_table()[ord(",")] == 0
+
+
+def test_the_seed_filter_passes_every_common_seed_and_few_others(spark):
+    rnd = np.random.default_rng(4)
+    common, others = rnd.integers(-(1 << 63), 1 << 63, (2, 3000))
+    table = passages.seed_filter(spark.createDataFrame([(int(seed),) for seed in common], "seed long"), 18)
+    place = (np.stack([common, others]).view(np.uint64) >> np.uint64(1)) % np.uint64(1 << 18)
+    passed = table[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1
+    assert passed[0].all() and passed[1].mean() < 0.05

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import fleet, gold, gold_store, incremental, layers, lines, pipeline, port_calls, quality, tracks, traffic
+from .plans import fleet, gold, gold_store, incremental, layers, lines, pipeline, port_calls, quality, tracks, traffic, zones
 from .session import scratch_dir, use_utc
 from .sources import SchemaMismatchError, ports, position_reports, read_table, reports_v2, stored, write_table
 from .sources import feed_lines as read_feed_lines
@@ -352,6 +352,17 @@ def port_call_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return port_calls.port_call_events(_silver(spark, tables_dir), ports(spark, tables_dir))
 
 
+def port_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the port calls, then count the vessels in each port at any moment, for berth planning."""
+    calls = port_calls.port_call_events(_silver(spark, tables_dir), ports(spark, tables_dir))
+    return port_calls.port_occupancy(stored(calls, "port-calls"))
+
+
+def area_entry_exit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each vessel enters or leaves the watched sea zones, for alerts and zone statistics."""
+    return zones.area_entry_exit_events(_silver_keys(spark, tables_dir))
+
+
 def port_to_port_voyages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the port calls, then the voyages between them."""
     silver = _stored_silver(spark, tables_dir, *_TRACK, "navigational_status")

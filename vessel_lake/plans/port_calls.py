@@ -77,6 +77,27 @@ def port_call_events(silver: DataFrame, ports: DataFrame, max_nm: float = 5.0) -
     )
 
 
+def port_occupancy(calls: DataFrame) -> DataFrame:
+    """How many vessels lie in each port, as one row for each period in which the number stays the same.
+
+    A vessel is in port from its call's arrival until just before its departure, or for good while it has not left. Arrivals and
+    departures at the same instant are taken together. A port's periods begin with its first arrival and follow each other
+    without gaps; the last one has no end.
+    """
+    stays = calls.where("NOT arrived_at <=> departed_at")
+    marks = stays.select("port_id", F.col("arrived_at").alias("from_time"), F.lit(1).alias("step")).unionByName(
+        stays.where("departed_at IS NOT NULL").select("port_id", F.col("departed_at").alias("from_time"), F.lit(-1).alias("step"))
+    )
+    changes = marks.groupBy("port_id", "from_time").agg(F.sum("step").alias("step")).where("step != 0")
+    day = F.floor(F.unix_seconds("from_time") / 86_400)
+    counts = running_totals(changes, ["port_id"], ["from_time"], {"vessels": F.col("step")}, day).drop("step")
+    ended = with_previous(counts, ["port_id"], ["from_time"], ["vessels"], day).where("prev_from_time IS NOT NULL").select(
+        "port_id", F.col("prev_from_time").alias("from_time"), F.col("from_time").alias("to_time"), F.col("prev_vessels").alias("vessels")
+    )
+    last = counts.groupBy("port_id").agg(F.max(F.struct("from_time", F.lit(None).cast("timestamp").alias("to_time"), "vessels")).alias("last"))
+    return ended.unionByName(last.select("port_id", "last.*"))
+
+
 def _with_calls_passed(rows: DataFrame, calls: DataFrame) -> DataFrame:
     """Append how many of the vessel's calls began before each report, and how many ended by its time."""
     columns = rows.columns
@@ -229,6 +250,18 @@ WITH {SILVER_CTE_SQL}, {_CALLS_SQL}
 SELECT *, (epoch_us(departed_at) - epoch_us(arrived_at)) / 3600000000.0 AS dwell_hours FROM calls
 """
 
+PORT_OCCUPANCY_SQL = f"""
+WITH {SILVER_CTE_SQL}, {_CALLS_SQL},
+lying AS (SELECT port_id, arrived_at, departed_at FROM calls WHERE arrived_at IS DISTINCT FROM departed_at),
+instants AS (SELECT port_id, arrived_at AS instant FROM lying UNION SELECT port_id, departed_at FROM lying WHERE departed_at IS NOT NULL),
+counted AS (
+  SELECT i.port_id, i.instant, count(*) FILTER (s.arrived_at <= i.instant AND (s.departed_at IS NULL OR s.departed_at > i.instant)) AS vessels
+  FROM instants i JOIN lying s USING (port_id) GROUP BY ALL),
+steps AS (SELECT *, lag(vessels) OVER (PARTITION BY port_id ORDER BY instant) AS before FROM counted)
+SELECT port_id, instant AS from_time, lead(instant) OVER (PARTITION BY port_id ORDER BY instant) AS to_time, vessels
+FROM steps WHERE vessels IS DISTINCT FROM before
+"""
+
 PORT_TO_PORT_VOYAGES_SQL = f"""
 WITH {SILVER_CTE_SQL}, {_CALLS_SQL},
 voyages AS (SELECT b.mmsi, b.call_no, a.port_id AS from_port_id, b.port_id AS to_port_id, a.departed_at, b.arrived_at

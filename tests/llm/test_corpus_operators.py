@@ -157,6 +157,16 @@ def test_mix_follows_targets_and_caps_repeats(spark):
     assert all(abs(taken[s] - want[s]) < 0.1 * want[s] for s in want)
 
 
+def test_small_sources_miss_their_target_by_less_than_a_document(spark):
+    rnd = random.Random(12)
+    made = [(i, prose(rnd, rnd.choice([5, 50, 400])), f"s{i % 23}") for i in range(700)]
+    off, largest = defaultdict(float), defaultdict(int)
+    for r in mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string"), (5, 2, 1)).collect():
+        off[r.doc.source] += r.size * r.copies - r.target * r.size / r.source_size
+        largest[r.doc.source] = max(largest[r.doc.source], r.size)
+    assert len(off) == 23 and all(abs(off[source]) <= largest[source] for source in off)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     # Two made-up languages with different syllables.
     rnd = random.Random(6)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from .tables import broadcast_if_small, stored
 from .texts import blocks, whitespace_table, word_bounds
 
 MAX_REPEATS = 3
+_DRAWS = 4096
 
 
 def with_word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -75,19 +76,27 @@ def mix_sources(
     """How often each document enters a mix whose sources follow ``weights``.
 
     A source's rate is its target over its size. Each document is taken floor(rate) times, plus once
-    more with the probability of the fraction, drawn from a hash of its key; so reruns agree, and no
-    document is taken more than ``max_repeats`` times. Returns each document as a struct ``doc`` with
-    ``size`` (words), ``source_size``, ``target`` and ``copies``. A document without words has size
-    0, and a source without words the rate 0.
+    more if a draw from a hash of its key is below the source's bound. The bound lies near the fraction of the rate, where
+    the extra copies have the number of words that the target still lacks; so a source misses its target by about
+    a document or a few thousandths at most. Reruns agree, and no document is taken more than ``max_repeats`` times. Returns
+    each document as a struct ``doc`` with ``size`` (words), ``source_size``, ``target`` and ``copies``. A document without
+    words has size 0, and a source without words the rate 0.
     """
-    sized = with_word_counts(docs.select(text, source), text).select(F.col("doc")[source].alias("source"), "size")
-    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sizes")
-    targets = broadcast_if_small(stored(source_targets(sizes, weights, max_repeats), "mix-targets"), 100_000)
+    draw = F.pmod(F.xxhash64(F.col("doc")[key], F.lit(seed)), F.lit(_DRAWS))
+    sized = with_word_counts(docs.select(key, text, source), text).select(F.col("doc")[source].alias("source"), draw.alias("draw"), "size")
+    draws = stored(sized.groupBy("source", "draw").agg(F.sum("size").alias("words")), "mix-sizes")
+    sizes = draws.groupBy("source").agg(F.sum("words").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.col("doc")[key], F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    more = (draw < rate - F.floor(rate)).cast("long")
+    targets = source_targets(sizes, weights, max_repeats).withColumn("times", F.floor(rate))
+    bounds = draws.withColumnRenamed("source", "_source").join(targets, F.col("_source").eqNullSafe(F.col("source")))
+    lacking = F.col("target") - F.col("times") * F.col("source_size")
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("draw")) - F.col("words") / 2
+    bounds = bounds.withColumn("fits", (lacking > 0) & (before <= lacking)).groupBy("source", "source_size", "target", "times").agg(
+        F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))), F.lit(-1)).alias("bound")
+    )
+    targets = broadcast_if_small(stored(bounds, "mix-targets"), 100_000)
     joined = with_word_counts(docs, text).join(targets, F.col("doc")[source].eqNullSafe(F.col("source")), "left")
-    copies = F.least(F.floor(rate) + more, F.lit(max_repeats)).cast("long")
+    copies = F.least(F.col("times") + (draw <= F.col("bound")).cast("long"), F.lit(max_repeats)).cast("long")
     return joined.select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 

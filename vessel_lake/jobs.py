@@ -335,6 +335,10 @@ def anchorage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.anchorage_clusters(_silver(spark, tables_dir))
 
 
+def anchorage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.anchorage_areas(_silver(spark, tables_dir))
+
+
 def ship_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.ship_category_classifier(_silver(spark, tables_dir))
 

@@ -81,3 +81,33 @@ def test_hourly_counts_count_repeats_once(spark, workdir):
     ).awaitTermination()
     got = {(r.hour.hour, r.category): (r.reports, r.vessels) for r in streaming.read_hourly_category_counts(spark, f"{workdir}/counts").collect()}
     assert got == {(7, "Cargo"): (1, 1), (7, "Tanker"): (1, 1), (9, "Cargo"): (1, 1)}
+
+
+def test_trips_are_written_once_when_they_end(spark, workdir):
+    landing = f"{workdir}/in"
+
+    def sent(mmsi, day, hour, minute=0, delay_hours=0.0, **changes):
+        time = dt.datetime(2026, 3, day, hour, minute)
+        received = time + dt.timedelta(hours=delay_hours)
+        return report(mmsi=mmsi, timestamp=time.strftime("%d/%m/%Y %H:%M:%S"), received_at=received, **changes)
+
+    def arrive(*rows):
+        land(spark, rows, landing)
+        streaming.start_trip_sessions(
+            streaming.report_stream(spark, landing), f"{workdir}/trips", f"{workdir}/open", f"{workdir}/ckpt"
+        ).awaitTermination()
+        found = streaming.read_ended_trips(spark, f"{workdir}/trips").collect()
+        return sorted((r.mmsi, r.start_time.day, r.start_time.hour, r.end_time.hour, r.reports) for r in found)
+
+    # A silence of exactly an hour does not split a trip; 61 minutes do.
+    assert arrive(sent(1, 5, 8), sent(1, 5, 9), sent(1, 5, 10, 1), sent(2, 5, 9)) == []
+    # A repeated reception counts once, another position at the same time counts, and a late report takes no part.
+    repeated = [sent(1, 5, 9, delay_hours=23), sent(1, 5, 9, delay_hours=23, latitude=1.0), sent(2, 5, 8, 30, delay_hours=24.1)]
+    assert arrive(*repeated) == []
+    # 25 hours after its last report a trip may still be extended; a moment later it may not.
+    assert arrive(sent(3, 6, 10)) == []
+    first = [(1, 5, 8, 9, 3), (2, 5, 9, 9, 1)]
+    assert arrive(report(mmsi=None, received_at=dt.datetime(2026, 3, 6, 10, 0, 1))) == first
+    # A trip that never falls silent stays open, whatever its length.
+    assert arrive(*[sent(3, 6 + h // 24, h % 24) for h in range(11, 60)]) == sorted([*first, (1, 5, 10, 10, 1)])
+    assert arrive(sent(4, 9, 13)) == sorted([*first, (1, 5, 10, 10, 1), (3, 6, 10, 11, 50)])

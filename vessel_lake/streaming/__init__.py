@@ -3,6 +3,7 @@
 from .ingest import (
     FEED_SCHEMA,
     feed_file_stream,
+    read_ended_trips,
     read_hourly_category_counts,
     read_latest_positions,
     read_quarantine,
@@ -11,11 +12,13 @@ from .ingest import (
     start_hourly_category_counts,
     start_latest_position,
     start_silver_with_late_cutoff,
+    start_trip_sessions,
 )
 
 __all__ = [
     "FEED_SCHEMA",
     "feed_file_stream",
+    "read_ended_trips",
     "read_hourly_category_counts",
     "read_latest_positions",
     "read_quarantine",
@@ -24,4 +27,5 @@ __all__ = [
     "start_hourly_category_counts",
     "start_latest_position",
     "start_silver_with_late_cutoff",
+    "start_trip_sessions",
 ]

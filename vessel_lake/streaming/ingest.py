@@ -182,6 +182,71 @@ def start_hourly_category_counts(
     return _foreach_batch(stream, handle, checkpoint, trigger)
 
 
+TRIP_COLUMNS = ["mmsi", "start_time", "end_time", "reports"]
+_OPEN_TRIPS = "mmsi long, start_time timestamp, end_time timestamp, reports long, latitude double, longitude double"
+
+
+def start_trip_sessions(
+    stream: DataFrame,
+    trips_path: str,
+    open_path: str,
+    checkpoint: str,
+    max_silence_minutes: int = 60,
+    max_delay_hours: int = 24,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Write each trip once, as soon as no report can extend it.
+
+    Trips are split by silences of more than ``max_silence_minutes``, and reports that arrive more than
+    ``max_delay_hours`` after their time take no part. So a trip has ended when a report of any vessel arrives later than
+    both together after the trip's last report. Reports must arrive in order of ``received_at``.
+
+    Between micro-batches, ``open_path`` keeps the report keys that a repeated reception can still name, and one
+    row for the older part of each open trip. It holds two states in turn: a replayed micro-batch
+    reads the state before it again and replaces its own output, so nothing is lost or repeated.
+    """
+    delay = max_delay_hours * 3_600_000_000
+    silence = max_silence_minutes * 60_000_000
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("timestamp", parse_report_time(F.col("timestamp")))
+        on_time = layers.require(rows.where(~late_flag(F.col("received_at"), F.col("timestamp"), max_delay_hours)))
+        pieces = on_time.select(
+            "mmsi", F.col("timestamp").alias("start_time"), F.col("timestamp").alias("end_time"),
+            F.lit(1).cast("long").alias("reports"), "latitude", "longitude",
+        )
+        if batch_id:
+            pieces = pieces.union(spark.read.schema(_OPEN_TRIPS).parquet(f"{open_path}/state={(batch_id - 1) % 2}"))
+        now = batch.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0
+        pieces = pieces.distinct().cache()
+        settled = F.unix_micros("end_time") < now - delay
+        # Rows of one vessel and minute are joined first, so a busy radio id is reduced before the shuffle.
+        minutes = pieces.where(settled).groupBy("mmsi", F.date_trunc("minute", "start_time").alias("_minute")).agg(
+            F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("reports").alias("reports")
+        )
+        reach = (F.unix_micros("end_time") - F.unix_micros("start_time") + silence + 1).cast("decimal(18, 0)") / 1_000_000
+        session = F.session_window("start_time", F.make_interval(secs=reach.cast("decimal(18, 6)")))
+        trips = minutes.groupBy("mmsi", session).agg(
+            F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("reports").alias("reports")
+        ).select(*TRIP_COLUMNS).cache()
+        ended = F.unix_micros("end_time") < now - delay - silence
+        trips.where(ended).write.mode("overwrite").parquet(f"{trips_path}/batch_id={batch_id}")
+        older = trips.where(~ended).select("*", F.lit(None).cast("double"), F.lit(None).cast("double"))
+        pieces.where(~settled).union(older).write.mode("overwrite").parquet(f"{open_path}/state={batch_id % 2}")
+        trips.unpersist()
+        pieces.unpersist()
+
+    return _foreach_batch(stream, handle, checkpoint, trigger)
+
+
+def read_ended_trips(spark: SparkSession, trips_path: str) -> DataFrame:
+    """All trips that have ended so far."""
+    if table_schema(spark, trips_path) is None:
+        return spark.createDataFrame([], _OPEN_TRIPS).select(*TRIP_COLUMNS)
+    return read_table(spark, trips_path).select(*TRIP_COLUMNS)
+
+
 def read_hourly_category_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return read_table(spark, counts_path).select("hour", "category", "reports", "vessels")
 
@@ -193,6 +258,7 @@ def read_latest_positions(spark: SparkSession, latest_path: str) -> DataFrame:
 __all__ = [
     "FEED_SCHEMA",
     "feed_file_stream",
+    "read_ended_trips",
     "read_hourly_category_counts",
     "read_latest_positions",
     "read_quarantine",
@@ -201,4 +267,5 @@ __all__ = [
     "start_hourly_category_counts",
     "start_latest_position",
     "start_silver_with_late_cutoff",
+    "start_trip_sessions",
 ]

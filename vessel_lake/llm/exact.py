@@ -40,6 +40,11 @@ def directory(heads: DataFrame, bucket_hashes: int = BUCKET_HASHES) -> tuple[Dat
     return leaves.select("slot", F.col("leaf.depth").alias("depth"), bucket.alias("bucket")), top
 
 
+def _in_bucket(rows: DataFrame, slots: DataFrame, depth: int) -> DataFrame:
+    """Look up the bucket that owns each row's hash in the directory."""
+    return rows.withColumn("slot", _slot(depth)).join(F.broadcast(slots.select("slot", "bucket")), "slot").drop("slot")
+
+
 def exact_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
@@ -50,8 +55,9 @@ def exact_duplicates(
     """Groups of identical whole texts, one row for every document.
 
     The index holds one entry per hash, whatever the number of copies, in the shared folder; each
-    task owns a range of buckets. Where a hash occurs more than once, its texts are compared byte by
-    byte, so different texts with the same hash stay apart as links of one chain. Copies of a text
+    task owns a range of buckets. Texts find their bucket through the directory. Where its index names a hash
+    more than once, its texts are compared byte by byte, so different texts with the same hash stay apart as links
+    of one chain. Copies of a text
     are counted before they are shuffled, so a huge group costs one row per task.
 
     Returns ``key``, ``keep_id`` (the largest key of the group, whose row stays), ``group_size``,
@@ -63,20 +69,18 @@ def exact_duplicates(
     entries = stored(rows, "exact-entries")
     heads = entries.groupBy("hash").agg(F.count(F.lit(1)).alias("rows"))
     slots, depth = directory(heads, bucket_hashes)
-    index = stored(
-        heads.withColumn("slot", _slot(depth)).join(F.broadcast(slots), "slot").select("bucket", "hash", "rows")
-        .repartitionByRange("bucket", "hash"),
-        "exact-index",
-    )
+    slots = stored(slots, "exact-directory")
+    index = stored(_in_bucket(heads, slots, depth).repartitionByRange("bucket", "hash"), "exact-index")
     repeated = broadcast_if_small(index.where("rows > 1").select("bucket", "hash"))
     texts = docs.select(F.col(key).alias("id"), hash_of(body).alias("hash"), body.alias("body"))
     chains = (
-        texts.join(repeated, "hash")
+        _in_bucket(texts, slots, depth).join(repeated, ["bucket", "hash"])
         .groupBy("bucket", "hash", "body")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select("bucket", "hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    found = entries.join(broadcast_if_small(stored(chains, "exact-chains")), ["hash", "text_sha256"], "left")
+    chains = broadcast_if_small(stored(chains, "exact-chains"))
+    found = _in_bucket(entries, slots, depth).join(chains, ["bucket", "hash", "text_sha256"], "left")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return found.select(
         F.col("id").alias(key),

@@ -84,7 +84,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
-        "passages",
+        F.size("passages").alias("passages"),
     )
 
 

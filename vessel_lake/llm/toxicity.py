@@ -91,24 +91,26 @@ def word_scores(words: np.ndarray, stems: np.ndarray, model: Model) -> np.ndarra
     return np.where(np.abs(own) >= np.abs(stem), own, stem) - model.drift
 
 
-def evidence(passages: list[Passage], words: int, decay: float) -> float:
-    """How far the passages of a text exceed what chance gives in a text of its length.
+def evidence(segments: list[Passage], words: int, decay: float) -> tuple[float, list[Passage]]:
+    """How far the segments of a text exceed what chance gives in a text of its length, and those that do.
 
     The best segment of a random text of n words follows an extreme-value law around log(n) / decay.
-    Scores beyond that add up over all passages; a text without one has what its best segment lacks.
+    Scores beyond that add up over all segments; a text without one has what its best segment lacks.
     """
-    beyond = [decay * p.score - math.log(words + 1) for p in passages]
-    return sum(x for x in beyond if x > 0) or max(beyond, default=-math.log(words + 1))
+    chance = math.log(words + 1)
+    significant = [s for s in segments if decay * s.score > chance]
+    if significant:
+        return sum(decay * s.score - chance for s in significant), significant
+    return max((decay * s.score for s in segments), default=0.0) - chance, []
 
 
-def _evidences(batch_texts: pa.Array, model: Model, folds: np.ndarray) -> list[tuple[float, int]]:
+def _evidences(batch_texts: pa.Array, model: Model, folds: np.ndarray) -> list[tuple[float, list[Passage]]]:
     out = []
     for block in blocks(batch_texts):
         words, stems, bounds = text_words(block.data, block.offsets, folds)
         scores = word_scores(words, stems, model)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            passages = maximal_segments(scores[a:b])
-            out.append((evidence(passages, b - a, model.decay), len(passages)))
+            out.append(evidence(maximal_segments(scores[a:b]), b - a, model.decay))
     return out
 
 
@@ -173,13 +175,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
     """Learn word scores and their calibration.
 
-    Classes come from at most ``SAMPLE_DOCUMENTS`` labelled rows, chosen by the hash of their key. The prior
+    Classes come from at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen by the hash of their key; a document
+    with both labels is toxic. The prior
     of each word is its share of all documents, so a word must be more frequent in toxic texts than
     its use in the corpus explains. The model keeps the ``MODEL_WORDS`` words whose log-odds stand out most.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     usable = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
-    chosen = usable.select(F.col(key).alias("key"), F.col(label).cast("int").alias("class")).dropDuplicates(["key"])
+    chosen = usable.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("class"))
     classes = stored(chosen.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_DOCUMENTS), "toxic-sample")
     sizes = {r["class"]: r["count"] for r in classes.groupBy("class").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -214,14 +217,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def _scored(rows: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    added = [T.StructField("evidence", T.DoubleType()), T.StructField("passages", T.LongType())]
-    schema = T.StructType([*(rows.schema[name] for name in keep), *added])
+    added = T.StructType.fromDDL("evidence double, passages array<struct<start: int, end: int, score: double>>")
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
+    schema = T.StructType([*(rows.schema[name] for name in keep), *added.fields])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folds = letters_table()
         for batch in batches:
             found = _evidences(batch.column(len(keep)), model, folds)
-            columns = [pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int64())]
+            passages = [[p._asdict() for p in f[1]] for f in found]
+            columns = [pa.array([f[0] for f in found], pa.float64()), pa.array(passages, spans)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *columns], names=schema.names)
 
     return rows.select(*keep, "text").mapInArrow(score, schema)
@@ -230,6 +235,8 @@ def _scored(rows: DataFrame, model: Model, keep: list[str]) -> DataFrame:
 def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Probability that each whole text is toxic, from all its passages: ``key``, ``score``, ``passages``.
 
+    ``passages`` lists the segments that score more than chance gives in a text of that length: words ``start`` up to
+    but not including ``end``, counted from 0 over runs of letters and digits, and their ``score``.
     Texts that are null or have no words get the score of a text without evidence.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -199,7 +199,11 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     made = [(i, prose(rnd, 80) + (" blorf" * 3 if i % 5 == 0 else "")) for i in range(600)] + [(600, None), (601, "")]
     table = spark.createDataFrame(made, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)] + [(None, 1), (1000, None)], "doc_id long, toxic int")
-    scores = {r.doc_id: r.score for r in toxicity.score_documents(table, toxicity.fit(table, labels)).collect()}
+    found = toxicity.score_documents(table, toxicity.fit(table, labels)).collect()
+    scores = {r.doc_id: r.score for r in found}
+    # Texts end with the made-up insult, after 80 words.
+    spans = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in found}
+    assert all(spans[i] == ([(80, 83)] if i % 5 == 0 else []) for i in range(400, 602) if i != 600) and spans[600] == []
     assert all((scores[i] > 0.7) == (i % 5 == 0) for i in range(400, 600))
     assert scores[600] < 0.5 and scores[601] < 0.5
 
@@ -297,6 +301,13 @@ def test_odd_and_empty_tables_give_a_row_for_every_document(spark, docs, no_docs
         assert passages.shared_passages(table).where("doc_id = source_doc_id").count() == 0
 
 
+def test_a_nul_character_is_part_of_its_word(spark):
+    table = spark.createDataFrame([(1, "a\0b c", "x"), (2, "\0", "x")], "doc_id long, text string, source string")
+    assert {r.doc.doc_id: r.size for r in mixing.with_word_counts(table, "text").collect()} == {1: 2, 2: 1}
+    prints = {r.doc_id: r.fingerprint % 2**64 for r in simhash.fingerprints(table, 4).collect()}
+    assert prints == {1: xxhash.xxh64_intdigest(b"a\0b c", 42), 2: xxhash.xxh64_intdigest(b"\0", 42)}
+
+
 def test_blocks_hold_whole_texts():
     texts = ["ab", None, "", "c" * 50, "é"]
     found = [b.data[b.offsets[i] : b.offsets[i + 1]].tobytes().decode() for b in blocks(pa.array(texts), 10) for i in range(b.last - b.first)]

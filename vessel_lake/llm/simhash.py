@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..operators.graph import connected_components
 from .tables import stored
-from .texts import blocks, whitespace_table, word_bounds
+from .texts import NUL, blocks, whitespace_table, word_bounds
 
 HASH_SEED = 42
 PIVOTS = 8
@@ -65,6 +65,7 @@ def _joined_words(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray, at:
     moves = at[:-1] - starts
     shift[starts] = np.diff(moves, prepend=0)
     joined[(np.flatnonzero(inside) + np.cumsum(shift)[:-1][inside])] = folded[inside]
+    joined[joined == NUL] = 0
     return joined
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 21
+NUL = 255
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _SPACES = [9, 10, 11, 12, 13, 32]
 
@@ -45,8 +46,12 @@ def blocks(column: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES) ->
 
 
 def whitespace_table() -> np.ndarray:
-    """Marks ASCII white space as the only separators; every other byte belongs to a word as it is."""
+    """Marks ASCII white space as the only separators; every other byte belongs to a word as it is.
+
+    Zero stands for a separator, so a NUL character becomes ``NUL``, a byte that no UTF-8 text holds.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = NUL
     table[_SPACES] = 0
     return table
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from rows import report, reports
 
 from vessel_lake.functions import valid_position
 from vessel_lake.operators.graph import bipartite_components
@@ -118,6 +119,17 @@ def test_category_model_quality(spark, silver_mid):
     assert 111111111 not in {p.mmsi for p in preds}
 
 
+def test_category_model_with_few_labels(spark):
+    def model(*types):
+        feed = [report(mmsi=219000001 + i, ship_type=kind) for i, kind in enumerate(types)]
+        result = fleet.train_category_model(layers.silver_from_reports(reports(spark, feed)))
+        return {p.mmsi % 10: p.predicted_category for p in result.predictions.collect()}, result.held_out_accuracy
+
+    assert model(None, None) == ({}, None)
+    # A single labelled vessel leaves no other to learn from, so it counts as wrong.
+    assert model("70", None) == ({2: "Cargo"}, 0.0)
+
+
 def test_estimates_within_bounds(spark, silver_mid):
     exact = {r[0]: r[1] for r in silver_mid.groupBy(F.to_date("timestamp")).agg(F.countDistinct("mmsi")).collect()}
     est = {r.report_date: r.vessels_estimate for r in traffic.approx_daily_distinct_vessels(silver_mid).collect()}

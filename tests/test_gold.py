@@ -69,3 +69,18 @@ def test_every_fact_key_is_in_its_dimension(spark, sf_small):
     rows = quality.gold_referential_integrity(fact, gold.dim_vessel(silver), gold.dim_ship_type(silver), gold.dim_time(silver))
     assert {r.key_name: r.missing for r in rows.collect()} == {"vessel_id": 0, "ship_type_id": 0, "date_id": 0}
     assert fact.count() == silver.count()
+
+
+def test_keys_without_a_dimension_row_are_counted(spark):
+    times = [f"05/03/2026 0{hour}:00:00" for hour in (7, 8, 8)]
+    feed = [report(mmsi=219000001 + i, timestamp=t, ship_type=s) for i, (t, s) in enumerate(zip(times, ["70", "80", None]))]
+    silver = layers.silver_from_reports(reports(spark, feed))
+    fact = gold.fact_movements(silver, with_keys=True, with_id=False)
+    rows = quality.gold_referential_integrity(
+        fact,
+        gold.dim_vessel(silver).where("mmsi <> 219000003"),
+        gold.dim_ship_type(silver).where("ship_type_code <> '80'"),
+        gold.dim_time(silver).where("hour <> 8"),
+    )
+    found = {r.key_name: (r.fact_rows, r.missing, r.null_keys) for r in rows.collect()}
+    assert found == {"vessel_id": (3, 1, 0), "ship_type_id": (2, 1, 1), "date_id": (3, 2, 0)}

@@ -343,6 +343,10 @@ def ship_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.ship_category_classifier(_silver(spark, tables_dir))
 
 
+def ship_category_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.ship_category_accuracy(_silver(spark, tables_dir))
+
+
 def track_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.track_resampling(_stored_keys(spark, tables_dir))
 

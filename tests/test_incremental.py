@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from rows import report, reports
 
 from vessel_lake.plans import incremental, layers
 from vessel_lake.sources import position_reports
@@ -18,3 +19,27 @@ def test_daily_merges_equal_full_silver(spark, sf_small, workdir):
     incremental.merge_batch(layers.bronze(feed.where(F.to_date("received_at") == F.lit(last))), store)
     again = incremental.read_silver_store(spark, store)
     assert again.count() == full.count() and again.exceptAll(full).count() == 0
+
+
+def test_a_merge_shuffles_the_batch_once_and_not_the_store(spark, workdir, monkeypatch):
+    plans, write = [], incremental.replace_table
+
+    def watch(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(incremental, "replace_table", watch)
+    store = f"{workdir}/silver"
+    incremental.merge_batch(layers.bronze(reports(spark, [report(), report(mmsi=2)])), store)
+    incremental.merge_batch(layers.bronze(reports(spark, [report(mmsi=2), report(mmsi=3)])), store)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+    assert {r.mmsi for r in incremental.read_silver_store(spark, store).collect()} == {report()["mmsi"], 2, 3}
+
+
+def test_an_hour_does_not_gather_files_without_end(spark, workdir):
+    store = f"{workdir}/silver"
+    for mmsi in range(1, 17):
+        incremental.merge_batch(layers.bronze(reports(spark, [report(mmsi=mmsi)])), store)
+    table = spark.read.parquet(store)
+    assert table.count() == table.select("movement_id").distinct().count() == 16
+    assert len(table.inputFiles()) <= 13

@@ -2,7 +2,11 @@
 
 The silver store is partitioned by report hour. A batch touches only the hours its reports
 name (few, since reports arrive within about two days), so a merge reads and rewrites
-only those partitions; the files of all other hours are left alone.
+only those partitions; the files of all other hours are left alone. Within them, only the batch is
+shuffled: stored reports that it does not repeat are copied as they are.
+
+Every report key has a ``movement_id`` that it keeps for good, so that tables built from silver need not number
+reports themselves.
 
 Which duplicate survives is decided on bronze values, but silver holds normalized labels,
 so the store also keeps each survivor's raw labels. Merging is the survivor rule over the
@@ -11,17 +15,27 @@ stored survivor and the new rows, which is idempotent: a replayed batch changes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import normalize_label, parse_eta
-from ..schemas import LABEL_COLUMNS, REPORT_COLUMNS, SILVER_COLUMNS
+from ..operators import keep_first_per_key
+from ..schemas import LABEL_COLUMNS, REPORT_COLUMNS, REPORT_KEY, SILVER_COLUMNS, SURVIVOR_ORDER
 from ..session import use_utc
-from ..sources import existing_table, finish_replacement, read_table, replace_table
-from .layers import bronze, dedup_reports, require
+from ..sources import broadcast_if_small, existing_table, finish_replacement, read_table, replace_table, stored
+from .layers import bronze, require
 
 PARTITION = "report_hour"
+MOVEMENT_ID = "movement_id"
 RAW_PREFIX = "_raw_"
+_PART = "_part"
+# An hour of a batch with more reports than this is split over several tasks and files.
+_REPORTS_PER_TASK = 200_000
+# An hour that has more files than this is written anew in one piece.
+_FILES_PER_HOUR = 12
+_IDS_PER_HOUR_BITS = 40
 
 
 def report_hour(time: Column | str) -> Column:
@@ -35,34 +49,68 @@ def replace_hours(rows: DataFrame, path: str) -> None:
 
 
 def _store_form(survivors: DataFrame) -> DataFrame:
-    """Bronze-form survivors to stored silver: silver columns, raw labels, report hour."""
+    """Bronze-form survivors to stored silver: silver columns, raw labels, movement id, report hour."""
     normalized = [normalize_label(F.col(c)).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     raw = [F.col(c).alias(RAW_PREFIX + c) for c in LABEL_COLUMNS]
-    return survivors.select(
-        *normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, report_hour("timestamp").alias(PARTITION)
-    )
+    return survivors.select(*normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, MOVEMENT_ID, PARTITION)
 
 
-def _bronze_form(stored: DataFrame) -> DataFrame:
+def _bronze_form(stored_rows: DataFrame) -> DataFrame:
     """Stored silver back to the bronze values the survivor rule compares."""
-    return stored.select(*[F.col(RAW_PREFIX + c).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS])
+    values = [F.col(RAW_PREFIX + c).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
+    return stored_rows.select(*values, MOVEMENT_ID, PARTITION)
+
+
+def _survivors(candidates: DataFrame, parts: int, used: int) -> DataFrame:
+    """One row per report key, with the movement id that the key has or a new one.
+
+    An id is the report's hour since 1970 followed by a 40-bit number above ``used``. One shuffle by hour and part serves
+    the survivor rule, the numbers and the files.
+    """
+    spread = candidates.withColumn(_PART, F.pmod(F.xxhash64("mmsi", "timestamp"), F.lit(parts))).repartition(PARTITION, _PART)
+    known = F.max(MOVEMENT_ID).over(Window.partitionBy(PARTITION, _PART, *REPORT_KEY))
+    kept = keep_first_per_key(spread.withColumn(MOVEMENT_ID, known), [PARTITION, _PART, *REPORT_KEY], SURVIVOR_ORDER)
+    place = F.row_number().over(Window.partitionBy(PARTITION, _PART).orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_KEY]))
+    new = F.shiftleft(F.col(PARTITION).cast("long"), _IDS_PER_HOUR_BITS) + F.lit(used) + place * F.lit(parts) + F.col(_PART)
+    return kept.withColumn(MOVEMENT_ID, F.coalesce(MOVEMENT_ID, new)).drop(_PART)
+
+
+def _has_many_files(table: DataFrame, hours: list) -> bool:
+    """Whether one of the ``hours`` has gathered more files than it should have."""
+    folders = Counter(file.rsplit("/", 2)[-2] for file in table.inputFiles())
+    return any(folders[f"{PARTITION}={hour}"] > _FILES_PER_HOUR for hour in hours)
 
 
 def merge_batch(batch_bronze: DataFrame, store_path: str) -> list:
     """Merge one batch of bronze rows into the silver store; return the report hours touched."""
     spark = batch_bronze.sparkSession
     use_utc(spark)
-    fresh = require(batch_bronze).select(*REPORT_COLUMNS)
+    fresh = require(batch_bronze).select(*REPORT_COLUMNS, report_hour("timestamp").alias(PARTITION))
     # The hours a batch touches are few: reports arrive within days of their time.
-    hours = [r[0] for r in fresh.select(report_hour("timestamp")).distinct().collect()]
-    if not hours:
+    sizes = {hour: rows for hour, rows in fresh.groupBy(PARTITION).count().collect()}
+    if not sizes:
         return []
+    hours, parts = list(sizes), -(-max(sizes.values()) // _REPORTS_PER_TASK)
     finish_replacement(spark, store_path)
-    candidates = fresh
-    current = existing_table(spark, store_path)
-    if current is not None:
-        candidates = candidates.unionByName(_bronze_form(current.where(F.col(PARTITION).isin(hours))))
-    replace_hours(_store_form(dedup_reports(candidates)), store_path)
+    candidates = fresh.withColumn(MOVEMENT_ID, F.lit(None).cast("long"))
+    table = existing_table(spark, store_path)
+    if table is None:
+        replace_table(_store_form(_survivors(candidates, parts, 0)), store_path, partition_by=[PARTITION], only_given_partitions=True)
+        return hours
+    current = table.where(F.col(PARTITION).isin(hours))
+    number = F.max(F.col(MOVEMENT_ID).bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1)))
+    held = {hour: last for hour, last in current.groupBy(PARTITION).agg(number).collect()}
+    # Of the stored hours a batch has only its late reports, unless it is repeated.
+    keys = [F.col(c).alias(f"_new_{c}") for c in [*REPORT_KEY, PARTITION]]
+    late = fresh.where(F.col(PARTITION).isin(list(held))).select(*keys).distinct()
+    late = broadcast_if_small(stored(late, "late-keys"))
+    same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in [*REPORT_KEY, PARTITION]]
+    repeated = _bronze_form(current.join(late, same, "left_semi"))
+    merged = _store_form(_survivors(candidates.unionByName(repeated), parts, max(held.values(), default=0)))
+    merged = merged.unionByName(current.join(late, same, "left_anti"))
+    if _has_many_files(table, hours):
+        merged = merged.hint("rebalance", PARTITION)
+    replace_table(merged, store_path, partition_by=[PARTITION], only_given_partitions=True)
     return hours
 
 

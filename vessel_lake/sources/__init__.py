@@ -5,6 +5,7 @@ from .reports import feed_lines, ports, position_reports, reports_v2, table_path
 from .tables import (
     DEFAULT_FORMAT,
     SchemaMismatchError,
+    broadcast_if_small,
     check_format,
     check_schema,
     existing_table,
@@ -21,6 +22,7 @@ from .tables import (
 __all__ = [
     "DEFAULT_FORMAT",
     "SchemaMismatchError",
+    "broadcast_if_small",
     "check_format",
     "check_schema",
     "existing_table",

@@ -41,3 +41,12 @@ def test_a_small_batch_leaves_other_hours_alone(spark, workdir):
     merge_batch(layers.bronze(reports(spark, [report(mmsi=5)])), path)
     after = {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
     assert len(before) == 2 and len(before & after) == 1
+
+
+def test_the_fact_takes_its_ids_from_silver(spark, workdir):
+    path, root = f"{workdir}/silver", f"{workdir}/gold"
+    for batch in ([report(), report(mmsi=2)], [report(), report(mmsi=3)]):
+        hours = merge_batch(layers.bronze(reports(spark, batch)), path)
+        gold_store.merge_gold(spark, path, root, hours)
+    fact = gold_store.read_gold(spark, root, "fact_ship_movements")
+    assert _same(fact.select("movement_id"), spark.read.parquet(path).select("movement_id")) and fact.count() == 3

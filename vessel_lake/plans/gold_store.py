@@ -11,66 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import with_row_number
-from ..schemas import FACT_MEASURES, GOLD_TABLES, REPORT_KEY
-from ..sources import existing_table, finish_replacement, read_table, replace_table
+from ..schemas import FACT_MEASURES, GOLD_TABLES
+from ..sources import existing_table, read_table, replace_table, stored
 from . import gold
-from .incremental import PARTITION, arrival_dates, arrival_day, merge_batch, replace_hours, report_hour
+from .incremental import MOVEMENT_ID, PARTITION, arrival_dates, arrival_day, merge_batch, replace_hours, report_hour
 from .layers import bronze
 
-_IDS_PER_HOUR_BITS = 40
-
-
-def _numbered(rows: DataFrame, fact_path: str, hours: list) -> DataFrame:
-    """Append ``movement_id``: the stored one for a known report key, else a new one.
-
-    An id is the report's hour since 1970 followed by a 40-bit number within the hour, so new ids need a look at the
-    touched hours only.
-    """
-    known, used = None, 0
-    stored = existing_table(rows.sparkSession, fact_path)
-    if stored is not None:
-        known = stored.where(F.col(PARTITION).isin(hours)).select(*REPORT_KEY, "movement_id")
-        within = F.col("movement_id").bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1))
-        used = (known.agg(F.max(within)).first()[0] or 0) + 1
-    new = rows
-    if known is not None:
-        same = [rows[c].eqNullSafe(known[c]) for c in REPORT_KEY]
-        new = rows.join(known, same, "left_anti")
-    hour = report_hour("timestamp").cast("long")
-    new = with_row_number(new, REPORT_KEY, "_new").withColumn(
-        "movement_id", F.shiftleft(hour, _IDS_PER_HOUR_BITS) + F.col("_new") + F.lit(used)
-    ).drop("_new")
-    if known is None:
-        return new
-    return rows.join(known, same).select(rows["*"], known["movement_id"]).unionByName(new)
-
 
 def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, hours: list) -> None:
     """Bring the five gold tables up to date with the silver store for the report ``hours`` given."""
     if not hours:
         return
     silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(hours))
-    rows = silver.select(*dict.fromkeys([*REPORT_KEY, *FACT_MEASURES]), PARTITION)
-    fact_path = f"{gold_root}/fact_ship_movements"
-    finish_replacement(spark, fact_path)
-    replace_hours(_numbered(rows, fact_path, hours), fact_path)
+    # Silver's files have few hours each, so the fact is written from them without a shuffle.
+    fact = silver.select(MOVEMENT_ID, *FACT_MEASURES, PARTITION)
+    replace_table(fact, f"{gold_root}/fact_ship_movements", partition_by=[PARTITION], only_given_partitions=True)
     instants = silver.select("timestamp", PARTITION).distinct()
     times = gold.dim_time(instants).withColumn(PARTITION, report_hour("base_date_time"))
     replace_hours(times, f"{gold_root}/dim_time")
     described = silver.select(*gold.VESSEL_COLUMNS, "ship_type", PARTITION).distinct()
     replace_hours(described, f"{gold_root}/_descriptions")
-    members = read_table(spark, f"{gold_root}/_descriptions").drop(PARTITION).distinct()
+    members = stored(read_table(spark, f"{gold_root}/_descriptions").drop(PARTITION).distinct(), "gold-members")
     for build in (gold.dim_ship_type_category, gold.dim_ship_type, gold.dim_vessel):
         replace_table(build(members), f"{gold_root}/{build.__name__}")
 
 
 def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame | None:
     """A gold table as a full rebuild would hold it, or None before the first batch."""
-    stored = existing_table(spark, f"{gold_root}/{table}")
-    if stored is None:
+    current = existing_table(spark, f"{gold_root}/{table}")
+    if current is None:
         return None
-    return stored.select("movement_id", *FACT_MEASURES) if table == "fact_ship_movements" else stored.drop(PARTITION)
+    return current.select(MOVEMENT_ID, *FACT_MEASURES) if table == "fact_ship_movements" else current.drop(PARTITION)
 
 
 def refresh_daily(reports: DataFrame, root: str) -> DataFrame:

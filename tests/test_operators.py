@@ -15,6 +15,8 @@ from vessel_lake.operators import (
     grouped_running_total,
     nearest_rank_quantiles,
     running_count,
+    running_totals,
+    with_last_known,
     with_previous,
     with_row_number,
 )
@@ -73,3 +75,23 @@ def test_running_count_matches_window(spark):
     w = Window.partitionBy("entity").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     want = flagged.select("id", F.sum(F.col("flag").cast("long")).over(w).alias("c"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_window_and_summary_join_share_a_shuffle(spark):
+    rows = spark.createDataFrame([(None, 1, "a"), (None, 2, None), (1, 5, None), (None, 11, None)], "entity long, ts long, x string")
+    bucket = F.floor(F.col("ts") / 10)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for step in (
+            with_previous(rows, ["entity"], ["ts"], ["x"], bucket),
+            with_last_known(rows, ["entity"], ["ts"], ["x"], bucket),
+            running_totals(rows, ["entity"], ["ts"], {"n": F.lit(1)}, bucket),
+        ):
+            # One for the rows and three for the summary: by bucket, by entity, and by bucket again.
+            assert step._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.set(threshold, before)
+    filled = with_last_known(rows, ["entity"], ["ts"], ["x"], bucket).collect()
+    assert {(r.entity, r.ts): r.x for r in filled} == {(None, 1): "a", (None, 2): "a", (None, 11): "a", (1, 5): None}

@@ -1,6 +1,6 @@
 """Port calls, voyages between them, stated destinations and ETA revisions.
 
-Per-vessel steps are split by minute like the track queries, so that the default radio id, which mixes many
+Per-vessel steps are split by hour, so that the default radio id, which mixes many
 devices, is spread over many tasks. Steps that are read several times are stored in the shared folder.
 """
 
@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import destination_key, haversine_nm, minute_of, valid_position
+from ..functions import destination_key, haversine_nm, hour_of, valid_position
 from ..operators import in_own_cell, in_reached_cells, running_totals, with_last_known, with_previous
-from ..sources import stored
+from ..sources import broadcast_if_small, stored
 from .layers import SILVER_CTE_SQL
 from .tracks import _HAVERSINE_SQL, _VALID_POS_SQL
 
 STOPPED_STATUSES = ["moored", "at anchor"]
 TRACK_ORDER = ["timestamp", "latitude", "longitude"]
 _RUNS_PER_BUCKET = 10_000
+_BROADCAST_CELLS = 100_000
 
 
 def _hours(later: Column, earlier: Column) -> Column:
@@ -34,14 +35,19 @@ def reports_at_ports(silver: DataFrame, ports: DataFrame, max_nm: float = 5.0) -
     stopped = F.coalesce(F.col("navigational_status").isin(STOPPED_STATUSES), F.lit(False))
     rows = silver.where(here).select("mmsi", *TRACK_ORDER, stopped.alias("stopped"))
     places = ports.where(here).select("port_id", F.col("latitude").alias("port_lat"), F.col("longitude").alias("port_lon"))
-    near = in_own_cell(rows, "latitude", "longitude", max_nm).join(
-        in_reached_cells(places, "port_lat", "port_lon", max_nm), ["band", "cell"], "left"
-    )
-    away = haversine_nm(F.col("port_lat"), F.col("port_lon"), F.col("latitude"), F.col("longitude"))
-    best = F.min(F.when(F.col("away") <= max_nm, F.struct("away", "port_id")))
-    return near.withColumn("away", away).groupBy("mmsi", *TRACK_ORDER).agg(
-        F.first("stopped").alias("stopped"), best["port_id"].alias("port_id")
+    # All ports that reach a cell are one row, so each report stays one row and is not shuffled.
+    reached = in_reached_cells(places, "port_lat", "port_lon", max_nm).groupBy("band", "cell").agg(
+        F.collect_list(F.struct("port_id", "port_lat", "port_lon")).alias("ports")
     )
+    reached = broadcast_if_small(stored(reached, "port-cells"), _BROADCAST_CELLS)
+
+    def away(port: Column) -> Column:
+        return haversine_nm(port["port_lat"], port["port_lon"], F.col("latitude"), F.col("longitude"))
+
+    found = F.transform("ports", lambda port: F.struct(away(port).alias("away"), port["port_id"].alias("port_id")))
+    nearest = F.array_min(F.filter(found, lambda port: port["away"] <= max_nm))
+    near = in_own_cell(rows, "latitude", "longitude", max_nm).join(reached, ["band", "cell"], "left")
+    return near.select("mmsi", *TRACK_ORDER, "stopped", nearest["port_id"].alias("port_id"))
 
 
 def port_call_events(silver: DataFrame, ports: DataFrame, max_nm: float = 5.0) -> DataFrame:
@@ -52,10 +58,10 @@ def port_call_events(silver: DataFrame, ports: DataFrame, max_nm: float = 5.0) -
     call is still in port, so its departure is NULL.
     """
     rows = stored(reports_at_ports(silver, ports, max_nm), "port-reports")
-    minute = minute_of(F.col("timestamp"))
-    steps = with_previous(rows, ["mmsi"], TRACK_ORDER, ["port_id"], minute)
+    hour = hour_of(F.col("timestamp"))
+    steps = with_previous(rows, ["mmsi"], TRACK_ORDER, ["port_id"], hour)
     begins = F.col("prev_timestamp").isNull() | ~F.col("port_id").eqNullSafe(F.col("prev_port_id"))
-    runs = running_totals(steps, ["mmsi"], TRACK_ORDER, {"run": begins}, minute)
+    runs = running_totals(steps, ["mmsi"], TRACK_ORDER, {"run": begins}, hour)
     stop = F.when(F.col("stopped"), F.col("timestamp"))
     runs = stored(
         runs.groupBy("mmsi", "run").agg(
@@ -63,7 +69,7 @@ def port_call_events(silver: DataFrame, ports: DataFrame, max_nm: float = 5.0) -
         ),
         "port-runs",
     )
-    last = runs.groupBy("mmsi").agg(F.max("run").alias("last_run"))
+    last = broadcast_if_small(stored(runs.groupBy("mmsi").agg(F.max("run").alias("last_run")), "port-last-runs"))
     calls = runs.where("port_id IS NOT NULL AND arrived_at IS NOT NULL")
     numbered = running_totals(calls, ["mmsi"], ["run"], {"call_no": F.lit(1)}, F.floor(F.col("run") / _RUNS_PER_BUCKET))
     left = F.when(F.col("run") != F.col("last_run"), F.col("last_stop"))
@@ -111,7 +117,7 @@ def _with_calls_passed(rows: DataFrame, calls: DataFrame) -> DataFrame:
         marks, allowMissingColumns=True
     )
     counted = running_totals(
-        both, ["mmsi"], ["at"], {"begun": F.col("_begun"), "ended": F.col("_ended")}, minute_of(F.col("at"))
+        both, ["mmsi"], ["at"], {"begun": F.col("_begun"), "ended": F.col("_ended")}, hour_of(F.col("at"))
     )
     return counted.where("timestamp IS NOT NULL").select(*columns, "begun", "ended")
 
@@ -130,7 +136,7 @@ def port_to_port_voyages(silver: DataFrame, calls: DataFrame) -> DataFrame:
     )
     here = valid_position(F.col("latitude"), F.col("longitude"))
     rows = stored(_with_calls_passed(silver.where(here).select("mmsi", *TRACK_ORDER), calls), "voyage-reports")
-    steps = with_previous(rows, ["mmsi"], TRACK_ORDER, ["ended"], minute_of(F.col("timestamp")))
+    steps = with_previous(rows, ["mmsi"], TRACK_ORDER, ["ended"], hour_of(F.col("timestamp")))
     # A step lies between the calls that had ended when it began and those not begun when it ended.
     first, last = F.greatest("begun", F.lit(1)), F.col("prev_ended")
     between = F.when(last >= first, F.sequence(first, last))
@@ -199,17 +205,17 @@ def eta_revision_history(silver: DataFrame, calls: DataFrame, destinations: Data
     stated = silver.select("mmsi", *TRACK_ORDER, destination_key(F.col("destination")).alias("destination_key"), "eta_ts")
     stated = stated.where("destination_key IS NOT NULL OR eta_ts IS NOT NULL").join(names, "destination_key", "left")
     stated = stated.select("mmsi", *TRACK_ORDER, F.coalesce("port_name", "destination_key").alias("destination"), "eta_ts")
-    voyage, minute = ["mmsi", "begun"], minute_of(F.col("timestamp"))
+    voyage, hour = ["mmsi", "begun"], hour_of(F.col("timestamp"))
     rows = stored(_with_calls_passed(stated, calls).drop("ended"), "eta-reports")
-    known = stored(with_last_known(rows, voyage, TRACK_ORDER, ["destination", "eta_ts"], minute), "eta-known")
-    steps = with_previous(known, voyage, TRACK_ORDER, ["destination", "eta_ts"], minute)
+    known = stored(with_last_known(rows, voyage, TRACK_ORDER, ["destination", "eta_ts"], hour), "eta-known")
+    steps = with_previous(known, voyage, TRACK_ORDER, ["destination", "eta_ts"], hour)
     new_eta = ~F.col("eta_ts").eqNullSafe(F.col("prev_eta_ts"))
     changes = steps.where(new_eta | ~F.col("destination").eqNullSafe(F.col("prev_destination"))).select(
         *voyage, *TRACK_ORDER, "destination", "eta_ts", F.when(new_eta, F.col("timestamp")).alias("eta_since")
     )
     changes = stored(changes, "eta-changes")
-    dated = with_last_known(changes, voyage, TRACK_ORDER, ["eta_since"], minute)
-    numbered = running_totals(dated, voyage, TRACK_ORDER, {"revision_no": F.lit(1)}, minute)
+    dated = with_last_known(changes, voyage, TRACK_ORDER, ["eta_since"], hour)
+    numbered = running_totals(dated, voyage, TRACK_ORDER, {"revision_no": F.lit(1)}, hour)
     totals = changes.groupBy(*voyage).agg(F.count(F.lit(1)).alias("revisions"))
     reached = calls.select("mmsi", (F.col("call_no") - 1).cast("long").alias("begun"), "call_no", "arrived_at")
     return numbered.join(totals, voyage).join(reached, voyage, "left").select(

@@ -201,7 +201,8 @@ def eta_revision_history(silver: DataFrame, calls: DataFrame, destinations: Data
     A value that a report lacks stays as last stated on the voyage. Reports after the last call belong to a
     voyage without a call.
     """
-    names = destinations.where("port_name IS NOT NULL").select("destination_key", "port_name")
+    # Few of the stated destinations name a port. Broadcast, they keep reports without a destination from meeting in one task.
+    names = broadcast_if_small(stored(destinations.where("port_name IS NOT NULL").select("destination_key", "port_name"), "port-names"))
     stated = silver.select("mmsi", *TRACK_ORDER, destination_key(F.col("destination")).alias("destination_key"), "eta_ts")
     stated = stated.where("destination_key IS NOT NULL OR eta_ts IS NOT NULL").join(names, "destination_key", "left")
     stated = stated.select("mmsi", *TRACK_ORDER, F.coalesce("port_name", "destination_key").alias("destination"), "eta_ts")

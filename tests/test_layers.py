@@ -102,3 +102,25 @@ def test_drifted_feed(spark):
     out = layers.align_drifted(spark.createDataFrame(rows, schema))
     assert _names_types(out.schema) == _names_types(BRONZE_SCHEMA)
     assert [r.imo for r in out.collect()] == [9074729, None, None, None, None]
+
+
+def test_part_of_silver_equals_whole_silver(spark):
+    base = {"type_of_mobile": "Class A", "eta": "01/02 10:00"}
+    feed = reports(
+        spark,
+        [
+            report(**base, navigational_status=" Moored", sog=0.1, draught=7.0),
+            report(**base, navigational_status="At anchor", sog=0.9, draught=3.0),
+            report(**base, navigational_status="At anchor", sog=0.9, draught=2.0, destination=None),
+            report(**base, latitude=None, sog=None),
+            report(**base, latitude=None, sog=0.3),
+            report(**base, mmsi=None),
+        ],
+        partitions=3,
+    )
+    bronze = layers.bronze(feed)
+    whole = layers.silver(bronze)
+    for columns in (["mmsi"], ["mmsi", "sog"], ["latitude", "navigational_status"], ["draught", "sog"], ["eta_ts", "destination"], whole.columns):
+        part = layers.silver_part(bronze, columns)
+        assert part.schema == whole.select(columns).schema
+        assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(columns).collect()))

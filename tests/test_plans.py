@@ -35,6 +35,12 @@ def test_key_only_jobs_read_only_key_columns(spark, sf_small, name):
         assert {c.split(":")[0] for c in schema.split(",")} <= {"timestamp", "mmsi", "latitude", "longitude"}
 
 
+def test_part_of_silver_reads_no_later_columns(spark, sf_small):
+    text = plan(jobs._silver(spark, sf_small, "mmsi", "latitude", "longitude", "sog"))
+    (schema,) = [part.split(">")[0] for part in text.split("ReadSchema: struct<")[1:]]
+    assert "sog" in schema and not {"cog", "name", "destination"} & {c.split(":")[0] for c in schema.split(",")}
+
+
 def test_required_filter_reaches_the_scan(spark, sf_small):
     text = plan(jobs.hourly_traffic(spark, sf_small))
     assert "PushedFilters: [IsNotNull(mmsi)" in text

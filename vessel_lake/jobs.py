@@ -21,8 +21,10 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_reports(spark, tables_dir)
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.silver_from_reports(_reports(spark, tables_dir))
+def _silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Silver from the feed, or only some of its columns, which moves less data."""
+    reports = _reports(spark, tables_dir)
+    return layers.silver_part(layers.bronze(reports), columns) if columns else layers.silver_from_reports(reports)
 
 
 def _silver_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +39,7 @@ def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Silver, or some of its columns, written once for jobs that read it several times."""
-    silver = _silver(spark, tables_dir)
-    return stored(silver.select(*columns) if columns else silver, "silver-once")
+    return stored(_silver(spark, tables_dir, *columns), "silver-once")
 
 
 # Ingest and cleaning -------------------------------------------------------------
@@ -336,7 +337,7 @@ def anchorage_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anchorage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.anchorage_areas(_silver(spark, tables_dir))
+    return fleet.anchorage_areas(_silver(spark, tables_dir, "mmsi", "latitude", "longitude", "sog"))
 
 
 def ship_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,12 +358,12 @@ _TRACK = ["mmsi", "timestamp", "latitude", "longitude"]
 
 
 def port_call_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return port_calls.port_call_events(_silver(spark, tables_dir), ports(spark, tables_dir))
+    return port_calls.port_call_events(_silver(spark, tables_dir, *_TRACK, "navigational_status"), ports(spark, tables_dir))
 
 
 def port_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the port calls, then count the vessels in each port at any moment, for berth planning."""
-    calls = port_calls.port_call_events(_silver(spark, tables_dir), ports(spark, tables_dir))
+    calls = port_calls.port_call_events(_silver(spark, tables_dir, *_TRACK, "navigational_status"), ports(spark, tables_dir))
     return port_calls.port_occupancy(stored(calls, "port-calls"))
 
 

@@ -40,7 +40,7 @@ def test_a_small_batch_leaves_other_hours_alone(spark, workdir):
     before = {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
     merge_batch(layers.bronze(reports(spark, [report(mmsi=5)])), path)
     after = {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}
-    assert len(before) == 2 and len(before & after) == 1
+    assert len(before) == 2 and before < after and len(after) == 3
 
 
 def test_the_fact_takes_its_ids_from_silver(spark, workdir):

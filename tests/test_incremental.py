@@ -43,3 +43,16 @@ def test_an_hour_does_not_gather_files_without_end(spark, workdir):
     table = spark.read.parquet(store)
     assert table.count() == table.select("movement_id").distinct().count() == 16
     assert len(table.inputFiles()) <= 13
+
+
+def test_a_better_duplicate_replaces_a_stored_report_without_rewriting_its_hour(spark, workdir):
+    store = f"{workdir}/silver"
+    first = [report(name="M"), *(report(mmsi=mmsi) for mmsi in range(2, 6))]
+    # Made-up receptions of one report: survivors are the least by their columns, so Z loses and B, then A, wins.
+    for batch in (first, [report(name="Z")], [report(name="B")], [report(name="A")], [report(name="A")]):
+        files = set(spark.read.parquet(store).inputFiles()) if batch is not first else set()
+        incremental.merge_batch(layers.bronze(reports(spark, batch)), store)
+        assert files <= set(spark.read.parquet(store).inputFiles())
+    rows = incremental.stored_reports(spark, store).where(F.col("mmsi") == report()["mmsi"]).collect()
+    assert [(r.name, r.revision) for r in rows] == [("A", 2)] and incremental.read_silver_store(spark, store).count() == 5
+    assert spark.read.parquet(store).count() == 7 and spark.read.parquet(store).select("movement_id").distinct().count() == 5

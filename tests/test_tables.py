@@ -97,6 +97,27 @@ def test_readers_see_whole_tables_during_a_replacement_and_write_nothing(spark,
     assert all(rows == list(range(20, 32)) for rows in [*seen[1:], ids(spark, path)])
 
 
+@pytest.mark.parametrize("stop_at", range(1, 6))
+def test_a_stop_while_rows_are_added_loses_and_repeats_nothing(spark, workdir, monkeypatch, stop_at):
+    path = f"{workdir}/t"
+    replace_table(numbered(spark, 0, 6), path, **WHOLE, keep_rows=True)
+    rename, left = tables._rename, [stop_at]
+
+    def stopping(session, source, target):
+        left[0] -= 1
+        if not left[0]:
+            raise KeyboardInterrupt
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tables, "_rename", stopping)
+        replace_table(numbered(spark, 6, 12).coalesce(1), path, **WHOLE, keep_rows=True)
+    want = list(range(6 if stop_at == 1 else 12))
+    assert ids(spark, path) == want
+    replace_table(numbered(spark, 20, 22), path, **WHOLE, keep_rows=True)
+    assert ids(spark, path) == [*want, 20, 21]
+
+
 def test_rows_are_written_once(spark, workdir):
     path = f"{workdir}/t"
     written = spark.sparkContext.accumulator(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..schemas import FACT_MEASURES, GOLD_TABLES
 from ..sources import existing_table, read_table, replace_table, stored
 from . import gold
-from .incremental import MOVEMENT_ID, PARTITION, arrival_dates, arrival_day, merge_batch, replace_hours, report_hour
+from .incremental import MOVEMENT_ID, PARTITION, arrival_dates, arrival_day, merge_batch, replace_hours, report_hour, stored_reports
 from .layers import bronze
 
 
@@ -22,7 +22,7 @@ def merge_gold(spark: SparkSession, silver_path: str, gold_root: str, hours: lis
     """Bring the five gold tables up to date with the silver store for the report ``hours`` given."""
     if not hours:
         return
-    silver = read_table(spark, silver_path).where(F.col(PARTITION).isin(hours))
+    silver = stored_reports(spark, silver_path, hours)
     # Silver's files have few hours each, so the fact is written from them without a shuffle.
     fact = silver.select(MOVEMENT_ID, *FACT_MEASURES, PARTITION)
     replace_table(fact, f"{gold_root}/fact_ship_movements", partition_by=[PARTITION], only_given_partitions=True)

@@ -1,12 +1,11 @@
 """Silver maintained incrementally: batches of reports merged by report key.
 
-The silver store is partitioned by report hour. A batch touches only the hours its reports
-name (few, since reports arrive within about two days), so a merge reads and rewrites
-only those partitions; the files of all other hours are left alone. Within them, only the batch is
-shuffled: stored reports that it does not repeat are copied as they are.
+The silver store is partitioned by report hour. A merge writes only the reports that are new to silver, in files of their own,
+so its work grows with the batch and not with the hours that late reports name. An hour that has gathered many files is written anew.
 
 Every report key has a ``movement_id`` that it keeps for good, so that tables built from silver need not number
-reports themselves.
+reports themselves. Where a batch has a better duplicate of a stored report, the new row is added with the same
+``movement_id`` and the next ``revision``; ``stored_reports`` leaves out the rows that such revisions replace.
 
 Which duplicate survives is decided on bronze values, but silver holds normalized labels,
 so the store also keeps each survivor's raw labels. Merging is the survivor rule over the
@@ -29,11 +28,13 @@ from .layers import bronze, require
 
 PARTITION = "report_hour"
 MOVEMENT_ID = "movement_id"
+REVISION = "revision"
 RAW_PREFIX = "_raw_"
 _PART = "_part"
+_NEW = "_new"
 # An hour of a batch with more reports than this is split over several tasks and files.
-_REPORTS_PER_TASK = 200_000
-# An hour that has more files than this is written anew in one piece.
+_REPORTS_PER_TASK = 100_000
+# An hour that has this many files more than its reports need is written anew.
 _FILES_PER_HOUR = 12
 _IDS_PER_HOUR_BITS = 40
 
@@ -49,36 +50,45 @@ def replace_hours(rows: DataFrame, path: str) -> None:
 
 
 def _store_form(survivors: DataFrame) -> DataFrame:
-    """Bronze-form survivors to stored silver: silver columns, raw labels, movement id, report hour."""
+    """Bronze-form survivors to stored silver: silver columns, raw labels, movement id, revision, report hour."""
     normalized = [normalize_label(F.col(c)).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
     raw = [F.col(c).alias(RAW_PREFIX + c) for c in LABEL_COLUMNS]
-    return survivors.select(*normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, MOVEMENT_ID, PARTITION)
+    return survivors.select(*normalized, parse_eta(F.col("eta")).alias("eta_ts"), *raw, MOVEMENT_ID, REVISION, PARTITION)
 
 
 def _bronze_form(stored_rows: DataFrame) -> DataFrame:
     """Stored silver back to the bronze values the survivor rule compares."""
     values = [F.col(RAW_PREFIX + c).alias(c) if c in LABEL_COLUMNS else F.col(c) for c in REPORT_COLUMNS]
-    return stored_rows.select(*values, MOVEMENT_ID, PARTITION)
+    return stored_rows.select(*values, MOVEMENT_ID, REVISION, PARTITION)
 
 
-def _survivors(candidates: DataFrame, parts: int, used: int) -> DataFrame:
-    """One row per report key, with the movement id that the key has or a new one.
+def _new_survivors(fresh: DataFrame, rivals: DataFrame | None, large_hours: list, parts: int, used: int) -> DataFrame:
+    """The ``fresh`` rows that silver is to gain: one for each report key that has no better row among its stored ``rivals``.
 
-    An id is the report's hour since 1970 followed by a 40-bit number above ``used``. One shuffle by hour and part serves
-    the survivor rule, the numbers and the files.
+    A new key's id is the report's hour since 1970 followed by a 40-bit number above ``used``. One shuffle by hour and part
+    serves the survivor rule, the numbers and the files.
     """
-    spread = candidates.withColumn(_PART, F.pmod(F.xxhash64("mmsi", "timestamp"), F.lit(parts))).repartition(PARTITION, _PART)
-    known = F.max(MOVEMENT_ID).over(Window.partitionBy(PARTITION, _PART, *REPORT_KEY))
-    kept = keep_first_per_key(spread.withColumn(MOVEMENT_ID, known), [PARTITION, _PART, *REPORT_KEY], SURVIVOR_ORDER)
+    nothing = {MOVEMENT_ID: F.lit(None).cast("long"), REVISION: F.lit(None).cast("int"), _NEW: F.lit(True)}
+    candidates = fresh.withColumns(nothing)
+    if rivals is not None:
+        candidates = candidates.unionByName(rivals.withColumn(_NEW, F.lit(False)))
+    part = F.pmod(F.xxhash64("mmsi", "timestamp"), F.when(F.col(PARTITION).isin(large_hours), parts).otherwise(1))
+    spread = candidates.withColumn(_PART, part).repartition(PARTITION, _PART)
+    order = [*SURVIVOR_ORDER, _NEW]
+    # In the survivor rule's own order, so that rows are sorted once.
+    same_key = Window.partitionBy(PARTITION, _PART, *REPORT_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    same_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = {MOVEMENT_ID: F.max(MOVEMENT_ID).over(same_key), REVISION: F.coalesce(F.max(REVISION).over(same_key) + 1, F.lit(0))}
+    kept = keep_first_per_key(spread.withColumns(known), [PARTITION, _PART, *REPORT_KEY], order)
     place = F.row_number().over(Window.partitionBy(PARTITION, _PART).orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_KEY]))
     new = F.shiftleft(F.col(PARTITION).cast("long"), _IDS_PER_HOUR_BITS) + F.lit(used) + place * F.lit(parts) + F.col(_PART)
-    return kept.withColumn(MOVEMENT_ID, F.coalesce(MOVEMENT_ID, new)).drop(_PART)
+    return kept.withColumn(MOVEMENT_ID, F.coalesce(MOVEMENT_ID, new)).where(_NEW).drop(_PART, _NEW)
 
 
-def _has_many_files(table: DataFrame, hours: list) -> bool:
-    """Whether one of the ``hours`` has gathered more files than it should have."""
+def _crowded_hours(table: DataFrame, rows: dict) -> list:
+    """Those hours of ``rows``, which counts the reports of each, that have gathered more files than they should have."""
     folders = Counter(file.rsplit("/", 2)[-2] for file in table.inputFiles())
-    return any(folders[f"{PARTITION}={hour}"] > _FILES_PER_HOUR for hour in hours)
+    return [hour for hour, count in rows.items() if folders[f"{PARTITION}={hour}"] > _FILES_PER_HOUR + count // _REPORTS_PER_TASK]
 
 
 def merge_batch(batch_bronze: DataFrame, store_path: str) -> list:
@@ -86,37 +96,50 @@ def merge_batch(batch_bronze: DataFrame, store_path: str) -> list:
     spark = batch_bronze.sparkSession
     use_utc(spark)
     fresh = require(batch_bronze).select(*REPORT_COLUMNS, report_hour("timestamp").alias(PARTITION))
+    keys = stored(fresh.select(*REPORT_KEY, PARTITION), "batch-keys")
     # The hours a batch touches are few: reports arrive within days of their time.
-    sizes = {hour: rows for hour, rows in fresh.groupBy(PARTITION).count().collect()}
+    sizes = {hour: rows for hour, rows in keys.groupBy(PARTITION).count().collect()}
     if not sizes:
         return []
-    hours, parts = list(sizes), -(-max(sizes.values()) // _REPORTS_PER_TASK)
     finish_replacement(spark, store_path)
-    candidates = fresh.withColumn(MOVEMENT_ID, F.lit(None).cast("long"))
-    table = existing_table(spark, store_path)
-    if table is None:
-        replace_table(_store_form(_survivors(candidates, parts, 0)), store_path, partition_by=[PARTITION], only_given_partitions=True)
-        return hours
-    current = table.where(F.col(PARTITION).isin(hours))
-    number = F.max(F.col(MOVEMENT_ID).bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1)))
-    held = {hour: last for hour, last in current.groupBy(PARTITION).agg(number).collect()}
-    # Of the stored hours a batch has only its late reports, unless it is repeated.
-    keys = [F.col(c).alias(f"_new_{c}") for c in [*REPORT_KEY, PARTITION]]
-    late = fresh.where(F.col(PARTITION).isin(list(held))).select(*keys).distinct()
-    late = broadcast_if_small(stored(late, "late-keys"))
-    same = [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in [*REPORT_KEY, PARTITION]]
-    repeated = _bronze_form(current.join(late, same, "left_semi"))
-    merged = _store_form(_survivors(candidates.unionByName(repeated), parts, max(held.values(), default=0)))
-    merged = merged.unionByName(current.join(late, same, "left_anti"))
-    if _has_many_files(table, hours):
-        merged = merged.hint("rebalance", PARTITION)
-    replace_table(merged, store_path, partition_by=[PARTITION], only_given_partitions=True)
-    return hours
+    rivals, used, held = None, 0, {}
+    if existing_table(spark, store_path) is not None:
+        current = stored_reports(spark, store_path, list(sizes))
+        number = F.max(F.col(MOVEMENT_ID).bitwiseAND(F.lit((1 << _IDS_PER_HOUR_BITS) - 1)))
+        last = current.groupBy(PARTITION).agg(F.count(F.lit(1)), number).collect()
+        held, used = {hour: rows for hour, rows, _ in last}, max((top for *_, top in last), default=0)
+        # Of most stored hours a batch has only some late reports. Where it has more than is stored, all stored ones are compared.
+        begun = [hour for hour, rows in held.items() if rows <= sizes[hour]]
+        late = keys.where(F.col(PARTITION).isin([hour for hour in held if hour not in begun])).distinct()
+        late = late.select(*[F.col(c).alias(f"_late_{c}") for c in late.columns])
+        late = broadcast_if_small(stored(late, "late-keys"))
+        same = [F.col(c).eqNullSafe(F.col(f"_late_{c}")) for c in [*REPORT_KEY, PARTITION]]
+        repeated = current.where(~F.col(PARTITION).isin(begun)).join(late, same, "left_semi")
+        rivals = _bronze_form(current.where(F.col(PARTITION).isin(begun)).unionByName(repeated))
+    large = [hour for hour, rows in sizes.items() if rows > _REPORTS_PER_TASK]
+    parts = -(-max(sizes.values()) // _REPORTS_PER_TASK)
+    added = _store_form(_new_survivors(fresh, rivals, large, parts, used))
+    replace_table(added, store_path, partition_by=[PARTITION], keep_rows=True)
+    crowded = _crowded_hours(read_table(spark, store_path), {hour: rows + held.get(hour, 0) for hour, rows in sizes.items()})
+    if crowded:
+        replace_hours(stored_reports(spark, store_path, crowded).withColumn(REVISION, F.lit(0)), store_path)
+    return list(sizes)
+
+
+def stored_reports(spark: SparkSession, store_path: str, hours: list | None = None) -> DataFrame:
+    """The store's rows, of all or the given report hours, without those that a later revision replaces."""
+    table = read_table(spark, store_path)
+    if hours is not None:
+        table = table.where(F.col(PARTITION).isin(hours))
+    revised = table.where(F.col(REVISION) > 0).groupBy(F.col(MOVEMENT_ID).alias("_revised")).agg(F.max(REVISION).alias("_last"))
+    revised = broadcast_if_small(stored(revised, "revised-reports"))
+    replaced = (F.col(MOVEMENT_ID) == F.col("_revised")) & (F.col(REVISION) < F.col("_last"))
+    return table.join(revised, replaced, "left_anti")
 
 
 def read_silver_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The silver columns of the store."""
-    return read_table(spark, store_path).select(*SILVER_COLUMNS)
+    return stored_reports(spark, store_path).select(*SILVER_COLUMNS)
 
 
 def arrival_dates(reports: DataFrame) -> list:

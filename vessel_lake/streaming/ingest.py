@@ -134,7 +134,7 @@ def start_latest_position(
             "mmsi", F.col("_k.timestamp").alias("timestamp"), F.col("_k.latitude").alias("latitude"),
             F.col("_k.longitude").alias("longitude"),
         )
-        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(hours))
+        silver = incremental.stored_reports(spark, silver_path, hours)
         cond = [best[c].eqNullSafe(silver[c]) for c in ["mmsi", "timestamp", "latitude", "longitude"]]
         candidates = best.join(silver, cond).select(*[silver[c] for c in LATEST_COLUMNS])
         candidates = candidates.withColumn("_fresh", F.lit(1))
@@ -170,7 +170,7 @@ def start_hourly_category_counts(
         hours = incremental.merge_batch(layers.bronze(batch), silver_path)
         if not hours:
             return
-        silver = read_table(spark, silver_path).where(F.col(incremental.PARTITION).isin(hours))
+        silver = incremental.stored_reports(spark, silver_path, hours)
         per_vessel = silver.groupBy(
             incremental.PARTITION, F.date_trunc("hour", "timestamp").alias("hour"), categorize(F.col("ship_type")).alias("category"), "mmsi"
         ).agg(F.count(F.lit(1)).alias("_n"))

@@ -237,7 +237,9 @@ def start_trip_sessions(
         trips.unpersist()
         pieces.unpersist()
 
-    return _foreach_batch(stream, handle, checkpoint, trigger)
+    # A micro-batch is read in full by each step that uses it, so it is given only the columns that count.
+    needed = stream.select("received_at", "timestamp", "mmsi", "latitude", "longitude")
+    return _foreach_batch(needed, handle, checkpoint, trigger)
 
 
 def read_ended_trips(spark: SparkSession, trips_path: str) -> DataFrame:

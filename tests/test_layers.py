@@ -124,3 +124,10 @@ def test_part_of_silver_equals_whole_silver(spark):
         part = layers.silver_part(bronze, columns)
         assert part.schema == whole.select(columns).schema
         assert sorted(map(str, part.collect())) == sorted(map(str, whole.select(columns).collect()))
+
+
+def test_reports_of_a_vessel_are_shuffled_next_to_each_other(spark):
+    plan = layers.silver_from_reports(reports(spark, [report()]))._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("Exchange ")
+    assert len(below) == 2 and below[1].startswith("hashpartitioning(mmsi")
+    assert below[1].split("Sort [", 1)[1].startswith("mmsi")
